@@ -46,7 +46,12 @@ def norm(v):
 
 def _rounded(v):
     if isinstance(v, tuple) and len(v) == 2 and v[0] == "num":
-        return ("num", "nan" if math.isnan(v[1]) else f"{v[1]:.7g}")
+        x = v[1]
+        if math.isnan(x):
+            return ("num", "nan")
+        if math.isfinite(x) and x == int(x) and abs(x) < 1e15:
+            return ("num", f"{int(x):020d}")
+        return ("num", f"{x:.7g}")
     if isinstance(v, tuple):
         return tuple(_rounded(x) for x in v)
     return v
