@@ -1,5 +1,11 @@
 """Payment feed jobs: parsing with quarantine, batch and sliding totals, per-order cells,
-a raw archive, republishing and a daily summary."""
+a raw archive, republishing and a daily summary.
+
+The streaming jobs replay ``payment_messages`` as a stream unless ``source``
+gives another stream of the same columns (for example
+``streaming.io.stream_kafka_source``); ``out`` fixes the job's folder so a
+later call resumes from its checkpoint.
+"""
 
 from __future__ import annotations
 
@@ -19,13 +25,15 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return io.table_stream(spark, table_path(root, "payment_messages"))
 
 
-def payment_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def payment_parse_quarantine(
+    spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Parse the payment stream into order code, fee and send time; set aside unparsable messages.
 
     Parsed payments and quarantined raw messages go to two folders, one
     batch folder per micro-batch; both are read back with their status.
     """
-    out = run_dir(spark, "payment-parse")
+    out = out or run_dir(spark, "payment-parse")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()
@@ -41,7 +49,7 @@ def payment_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
         )
         parsed.unpersist()
 
-    io.run_available(P.parsed_messages(_messages(spark, root)).writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
+    io.run_available(P.parsed_messages((source if source is not None else _messages(spark, root))).writeStream.foreachBatch(per_batch), f"{out}/checkpoint")
     ok = io.read_batches(
         spark, f"{out}/parsed",
         StructType.fromDDL("topic_partition int, msg_offset bigint, order_code string, fee decimal(28,6), send_time timestamp"),
@@ -57,20 +65,24 @@ def payment_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return ok.unionByName(bad)
 
 
-def payment_batch_totals(spark: SparkSession, root: str) -> DataFrame:
+def payment_batch_totals(
+    spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Fee total and count of ok payments per five-second arrival batch."""
-    out = run_dir(spark, "payment-batches")
-    io.update_to_batches(P.batch_totals(_messages(spark, root), 5), f"{out}/sink", f"{out}/checkpoint")
+    out = out or run_dir(spark, "payment-batches")
+    io.update_to_batches(P.batch_totals((source if source is not None else _messages(spark, root)), 5), f"{out}/sink", f"{out}/checkpoint")
     return io.read_latest(
         spark, f"{out}/sink", StructType.fromDDL("batch_start timestamp, fee_total decimal(38,6), n_payments bigint"),
         ["batch_start"],
     )
 
 
-def payment_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
+def payment_sliding_totals(
+    spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Fee total of the last twelve seconds of payments, every three seconds."""
-    out = run_dir(spark, "payment-sliding")
-    io.update_to_batches(P.sliding_totals(_messages(spark, root)), f"{out}/sink", f"{out}/checkpoint")
+    out = out or run_dir(spark, "payment-sliding")
+    io.update_to_batches(P.sliding_totals((source if source is not None else _messages(spark, root))), f"{out}/sink", f"{out}/checkpoint")
     return io.read_latest(
         spark, f"{out}/sink",
         StructType.fromDDL("window_start timestamp, window_end timestamp, fee_total decimal(38,6), n_payments bigint"),
@@ -78,10 +90,12 @@ def payment_sliding_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def payment_order_cells(spark: SparkSession, root: str) -> DataFrame:
+def payment_order_cells(
+    spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Latest fee and send time of every order code, kept as ``cf`` cells fed by the stream."""
-    out = run_dir(spark, "payment-cells")
-    latest = P.latest_by_order(_messages(spark, root))
+    out = out or run_dir(spark, "payment-cells")
+    latest = P.latest_by_order((source if source is not None else _messages(spark, root)))
     writer = latest.writeStream.outputMode("update").foreachBatch(
         io.batch_writer(f"{out}/cells", lambda batch, _: P.order_cells(batch))
     )
@@ -92,21 +106,25 @@ def payment_order_cells(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def payment_raw_archive(spark: SparkSession, root: str) -> DataFrame:
+def payment_raw_archive(
+    spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Every raw message archived once to Parquet, exactly once across restarts."""
-    out = run_dir(spark, "payment-archive")
-    io.stream_sink_parquet(P.dedupe_messages(_messages(spark, root)), f"{out}/archive", f"{out}/checkpoint")
+    out = out or run_dir(spark, "payment-archive")
+    io.stream_sink_parquet(P.dedupe_messages((source if source is not None else _messages(spark, root))), f"{out}/archive", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/archive").select(*io.PAYMENT_COLUMNS)
 
 
-def payment_republish(spark: SparkSession, root: str) -> DataFrame:
+def payment_republish(
+    spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
     """Ok payments forwarded to a downstream topic keyed by order code, value unchanged.
 
     The downstream topic here is a Parquet folder written exactly once per
     record; ``io.stream_sink_kafka`` publishes the same records to Kafka.
     """
-    out = run_dir(spark, "payment-republish")
-    records = P.ok_payments(_messages(spark, root)).select(F.col("order_code").alias("key"), "value")
+    out = out or run_dir(spark, "payment-republish")
+    records = P.ok_payments((source if source is not None else _messages(spark, root))).select(F.col("order_code").alias("key"), "value")
     io.stream_sink_parquet(records, f"{out}/topic", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/topic").select("key", "value")
 
