@@ -1,4 +1,4 @@
-"""Parsing of raw payment messages (F10).
+"""Parsing of raw payment messages.
 
 A message is accepted when its value is a JSON object whose ``orderCode`` is
 a JSON string, whose ``fee`` is a JSON number or a string holding a decimal

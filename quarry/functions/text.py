@@ -13,7 +13,7 @@ def _col(c: str | Column) -> Column:
 
 
 def split_words(value: str | Column, sep: str = " ") -> Column:
-    """Split on a single separator character the way ``String.split`` does (F01).
+    """Split on a single separator character the way ``String.split`` does.
 
     Trailing empty pieces are dropped while leading and inner ones are kept:
     ``''`` gives ``['']``, a value of only separators gives ``[]`` and
@@ -43,7 +43,7 @@ def split_whitespace(value: str | Column) -> Column:
 
 
 def java_trim(value: str | Column) -> Column:
-    """Strip leading and trailing characters up to U+0020, as ``String.trim`` does (F04).
+    """Strip leading and trailing characters up to U+0020, as ``String.trim`` does.
 
     Spark's ``trim`` strips only spaces; this also strips tabs and other
     control characters, and keeps U+3000.
@@ -52,7 +52,7 @@ def java_trim(value: str | Column) -> Column:
 
 
 def composite_key(*cols: str | Column, sep: str = "_") -> Column:
-    """Join key parts into one text key (F02); integers are written in decimal.
+    """Join key parts into one text key; integers are written in decimal.
 
     Null parts make the key null (``concat_ws`` would silently skip them and
     let different keys collide), so callers drop null parts first.
@@ -84,22 +84,22 @@ def interval_start(ts: str | Column, seconds: int) -> Column:
 
 
 def format_row(template: str, *cols: str | Column) -> Column:
-    """Render fields into a labelled line with a printf-style template (F03)."""
+    """Render fields into a labelled line with a printf-style template."""
     return F.format_string(template, *[_col(c) for c in cols])
 
 
 def join_array(col: str | Column, sep: str = ",") -> Column:
-    """Sorted array elements joined into one delimited string (F08)."""
+    """Sorted array elements joined into one delimited string."""
     return F.concat_ws(sep, F.transform(F.array_sort(_col(col)), lambda x: x.cast("string")))
 
 
 def intersect_arrays(a: str | Column, b: str | Column) -> Column:
-    """Sorted common elements of two set-valued arrays (F09)."""
+    """Sorted common elements of two set-valued arrays."""
     return F.array_sort(F.array_intersect(_col(a), _col(b)))
 
 
 def point_struct(srid: int, x: str | Column, y: str | Column, z: str | Column) -> Column:
-    """A 3-D point struct with a type tag and SRID; no spatial maths (F13)."""
+    """A 3-D point struct with a type tag and SRID; no spatial maths."""
     return F.struct(
         F.lit("point-3d").alias("type"),
         F.lit(srid).alias("srid"),
@@ -110,5 +110,5 @@ def point_struct(srid: int, x: str | Column, y: str | Column, z: str | Column) -
 
 
 def decode_utf8(col: str | Column) -> Column:
-    """Binary UTF-8 payload to text (F05); ``F.encode(col, 'UTF-8')`` goes back."""
+    """Binary UTF-8 payload to text; ``F.encode(col, 'UTF-8')`` goes back."""
     return _col(col).cast("string")

@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 
 def cells_from_lines(df: DataFrame, col: str = "value", seq: str | Column | int = 0) -> DataFrame:
-    """Cells from ``row,family,qualifier,value`` text lines (K01); the value may hold commas."""
+    """Cells from ``row,family,qualifier,value`` text lines; the value may hold commas."""
     parts = F.split(F.col(col), ",", 4)
     return df.select(
         parts.getItem(0).alias("row_key"),
@@ -45,7 +45,7 @@ def cells_from_rows(
     seq: str | Column,
     rank: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """One text cell per column of each keyed row (K02); a null value writes no cell.
+    """One text cell per column of each keyed row; a null value writes no cell.
 
     ``cols`` maps qualifiers to value columns (a list uses column names).
     Rows giving the same cell are reduced to the one with the highest
@@ -86,7 +86,7 @@ def cells_from_rows(
 
 
 def cells_put(cells: DataFrame, puts: DataFrame) -> DataFrame:
-    """Insert or replace cells (K03): per cell key the highest ``seq`` wins, a put winning ties."""
+    """Insert or replace cells: per cell key the highest ``seq`` wins, a put winning ties."""
     both = cells.select(*CELL_COLUMNS, F.lit(0).alias("__p")).unionByName(
         puts.select(*CELL_COLUMNS, F.lit(1).alias("__p"))
     )
@@ -96,7 +96,7 @@ def cells_put(cells: DataFrame, puts: DataFrame) -> DataFrame:
 
 
 def cells_scan(cells: DataFrame, limit: int | None = None) -> DataFrame:
-    """Cells in row-key order (K04); ``limit`` counts rows, not cells."""
+    """Cells in row-key order; ``limit`` counts rows, not cells."""
     if limit is not None:
         keys = cells.select("row_key").distinct().orderBy("row_key").limit(limit)
         cells = cells.join(keys, "row_key", "left_semi")
@@ -104,7 +104,7 @@ def cells_scan(cells: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def cells_scan_range(cells: DataFrame, start: str | None, stop: str | None) -> DataFrame:
-    """Cells of rows with ``start <= row_key < stop`` (K05), compared as UTF-8 bytes,
+    """Cells of rows with ``start <= row_key < stop``, compared as UTF-8 bytes,
     which is Spark's default string order; the filter is pushed into the scan."""
     cond = F.lit(True)
     if start is not None:
@@ -115,13 +115,13 @@ def cells_scan_range(cells: DataFrame, start: str | None, stop: str | None) -> D
 
 
 def cells_get(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """Fetch the requested cells (K06): requests ``(row_key, family, qualifier)`` left-joined to the
+    """Fetch the requested cells: requests ``(row_key, family, qualifier)`` left-joined to the
     table, giving ``value`` null when absent."""
     return requests.join(cells.select(*CELL_KEY, "value"), CELL_KEY, "left")
 
 
 def cells_exist(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """Whether each requested cell exists (K07), with its value."""
+    """Whether each requested cell exists, with its value."""
     present = cells.select(*CELL_KEY, "value", F.lit(True).alias("__hit"))
     return requests.join(present, CELL_KEY, "left").withColumn(
         "exists", F.coalesce(F.col("__hit"), F.lit(False))
@@ -129,13 +129,13 @@ def cells_exist(cells: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def cells_first_value(cells: DataFrame, row_keys: DataFrame) -> DataFrame:
-    """Per requested row, the value of its first cell in (family, qualifier) order (K08)."""
+    """Per requested row, the value of its first cell in (family, qualifier) order."""
     wanted = cells.join(row_keys.select("row_key"), "row_key", "left_semi")
     return wanted.groupBy("row_key").agg(F.min_by("value", F.struct("family", "qualifier")).alias("value"))
 
 
 def cells_check_and_put(cells: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Conditional puts (K09).
+    """Conditional puts.
 
     ``requests`` has ``row_key``, guard ``check_family``/``check_qualifier``,
     ``expected`` (null meaning "the guard cell is absent") and the put
@@ -157,12 +157,12 @@ def cells_check_and_put(cells: DataFrame, requests: DataFrame) -> tuple[DataFram
 
 
 def cells_delete_rows(cells: DataFrame, row_keys: DataFrame) -> DataFrame:
-    """Remove every cell of the given rows (K10)."""
+    """Remove every cell of the given rows."""
     return cells.join(row_keys.select("row_key").distinct(), "row_key", "left_anti")
 
 
 def cells_delete_columns(cells: DataFrame, requests: DataFrame) -> DataFrame:
-    """Remove the requested ``(row_key, family, qualifier)`` cells (K11)."""
+    """Remove the requested ``(row_key, family, qualifier)`` cells."""
     return cells.join(requests.select(*CELL_KEY).distinct(), CELL_KEY, "left_anti")
 
 

@@ -17,7 +17,7 @@ from quarry.operators.relational import pairs_within_groups
 
 
 def scan_edge_list(spark: SparkSession, path: str, canonical: bool = True) -> DataFrame:
-    """Read white-space separated id pairs, skipping ``#`` comment lines (G04).
+    """Read white-space separated id pairs, skipping ``#`` comment lines.
 
     With ``canonical`` each edge is oriented from the smaller to the larger id.
     """
@@ -31,7 +31,7 @@ def scan_edge_list(spark: SparkSession, path: str, canonical: bool = True) -> Da
 
 def build_graph(vertices: DataFrame, edges: DataFrame, id_col: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
     """All vertices of a graph: the vertex rows plus every edge endpoint, an endpoint without a
-    vertex row getting null attributes (G01)."""
+    vertex row getting null attributes."""
     ends = edges.select(F.col(src).alias(id_col)).union(edges.select(F.col(dst).alias(id_col))).distinct()
     return vertices.join(ends, id_col, "full_outer")
 
@@ -53,7 +53,7 @@ def simple_undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> D
 
 
 def triangle_count(edges: DataFrame, src: str = "src", dst: str = "dst", id_col: str = "vertex_id") -> DataFrame:
-    """Triangles through each vertex, ignoring direction, loops and repeated edges (G05).
+    """Triangles through each vertex, ignoring direction, loops and repeated edges.
 
     Every endpoint appears, with 0 when it closes no triangle.  Edges point
     from the lower to the higher ``(degree, id)`` endpoint; wedges are pairs
@@ -87,7 +87,7 @@ def triangle_count(edges: DataFrame, src: str = "src", dst: str = "dst", id_col:
 
 
 def triangles_by_name(counts: DataFrame, users: DataFrame, id_col: str = "vertex_id", user_id: str = "id") -> DataFrame:
-    """Triangle counts with user attributes; users with no edge and ids without a user drop out (G06)."""
+    """Triangle counts with user attributes; users with no edge and ids without a user drop out."""
     return counts.join(users, counts[id_col] == users[user_id]).drop(id_col)
 
 
@@ -101,7 +101,7 @@ def mutual_friends(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
 
 
 def common_friends(friends: DataFrame, person: str = "person", friend: str = "friend") -> DataFrame:
-    """Shared friends of every pair of people with at least one (G07).
+    """Shared friends of every pair of people with at least one.
 
     ``friends`` lists each friendship in both directions.  For every person x,
     each pair of x's friends gains x as a common friend; pairs are generated
@@ -117,14 +117,14 @@ def common_friends(friends: DataFrame, person: str = "person", friend: str = "fr
 
 
 def nodes_by_label(nodes: DataFrame, label: str) -> DataFrame:
-    """Nodes carrying ``label`` in their ``labels`` array (G08)."""
+    """Nodes carrying ``label`` in their ``labels`` array."""
     return nodes.where(F.array_contains("labels", label))
 
 
 def relationships_by_type(
     nodes: DataFrame, edges: DataFrame, rel_type: str, src_label: str, dst_label: str, id_col: str = "id"
 ) -> DataFrame:
-    """Edges of one type between nodes with the given labels, with both endpoints' properties (G09)."""
+    """Edges of one type between nodes with the given labels, with both endpoints' properties."""
     props = [c for c in nodes.columns if c not in (id_col,)]
     s = nodes_by_label(nodes, src_label).select(F.col(id_col).alias("src"), *[F.col(c).alias(f"src_{c}") for c in props])
     d = nodes_by_label(nodes, dst_label).select(F.col(id_col).alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in props])
@@ -132,7 +132,7 @@ def relationships_by_type(
 
 
 def append_nodes(nodes: DataFrame | None, df: DataFrame, labels: Sequence[str], id_col: str) -> DataFrame:
-    """One new node per row with the given labels (G10); columns not in ``nodes`` are added."""
+    """One new node per row with the given labels; columns not in ``nodes`` are added."""
     new = df.withColumnRenamed(id_col, "id").withColumn("labels", F.array(*[F.lit(x) for x in labels]))
     return new if nodes is None else nodes.unionByName(new, allowMissingColumns=True)
 
@@ -140,7 +140,7 @@ def append_nodes(nodes: DataFrame | None, df: DataFrame, labels: Sequence[str],
 def upsert_nodes(
     rows: DataFrame, key: str, props: Mapping[str, str | Column], seq: str, labels: Sequence[str]
 ) -> DataFrame:
-    """Nodes keyed by ``key``: one per key, properties from its row with the highest ``seq`` (G11)."""
+    """Nodes keyed by ``key``: one per key, properties from its row with the highest ``seq``."""
     latest = rows.groupBy(F.col(key).alias("id")).agg(
         F.max_by(F.struct(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in props.items()]), F.col(seq)).alias("__p")
     )
@@ -148,7 +148,7 @@ def upsert_nodes(
 
 
 def typed_edges(rows: DataFrame, rel_type: str, source: str, target: str, props: Sequence[str] = ()) -> DataFrame:
-    """Distinct typed edges ``(src, dst, rel_type)`` from rows, skipping null endpoints (G11)."""
+    """Distinct typed edges ``(src, dst, rel_type)`` from rows, skipping null endpoints."""
     return (
         rows.where(F.col(source).isNotNull() & F.col(target).isNotNull())
         .select(F.col(source).alias("src"), F.col(target).alias("dst"), *props)

@@ -190,7 +190,7 @@ def predict_intent(m: IntentModel, abstracted: DataFrame, name: str = "predicted
 
 
 def fill_templates(df: DataFrame, templates: DataFrame, label: str, name: str = "filled") -> DataFrame:
-    """Put slot values into the template of ``label`` (Q06).
+    """Put slot values into the template of ``label``.
 
     ``templates`` has ``label`` (double) and ``template`` (array of tokens).
     A token equal to a set slot's name becomes its value; other tokens and
@@ -201,3 +201,27 @@ def fill_templates(df: DataFrame, templates: DataFrame, label: str, name: str =
     joined = df.join(bounded_broadcast(t), df[label] == F.col("__label"), "left")
     filled = F.transform("__template", lambda tok: F.coalesce(F.try_element_at(slots, tok), tok))
     return joined.withColumn(name, filled).drop("__label", "__template")
+
+
+def load_intent_tables(spark, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load the vocabulary, templates and examples from text files under ``root``.
+
+    ``vocabulary.txt`` holds ``index:word`` lines, ``templates.txt`` holds
+    ``label:template tokens`` lines and ``examples/<label>.txt`` holds one
+    example question per line, the label taken from the file name.  Returns
+    ``(vocabulary(token, index), templates(label, template), examples(text, label))``.
+    """
+    def parts(c: str) -> Column:
+        return F.split(F.col(c), ":", 2)
+
+    vocab = spark.read.text(f"{root}/vocabulary.txt").select(
+        parts("value")[1].alias("token"), parts("value")[0].try_cast("int").alias("index")
+    )
+    templates = spark.read.text(f"{root}/templates.txt").select(
+        parts("value")[0].try_cast("double").alias("label"), F.split(F.trim(parts("value")[1]), " +").alias("template")
+    )
+    examples = spark.read.text(f"{root}/examples").select(
+        F.col("value").alias("text"),
+        F.regexp_extract(F.col("_metadata.file_name"), "^([0-9]+)", 1).try_cast("double").alias("label"),
+    )
+    return vocab, templates, examples

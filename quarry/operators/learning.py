@@ -34,13 +34,13 @@ def complete_vectors(df: DataFrame, col: str, dims: int, out: str = "features")
 
 
 def kmeans(df: DataFrame, k: int = 2, max_iter: int = 20, seed: int = 1, features: str = "features"):
-    """Fit k-means (squared Euclidean); returns the model and rows with ``cluster`` (M16)."""
+    """Fit k-means (squared Euclidean); returns the model and rows with ``cluster``."""
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=features, predictionCol="cluster").fit(df)
     return model, model.transform(df)
 
 
 def silhouette(predictions: DataFrame, prediction: str, features: str = "features") -> float:
-    """Mean silhouette under squared Euclidean distance (M17)."""
+    """Mean silhouette under squared Euclidean distance."""
     data = predictions.withColumn("__pred", F.col(prediction).cast("double"))
     ev = ClusteringEvaluator(featuresCol=features, predictionCol="__pred", metricName="silhouette",
                              distanceMeasure="squaredEuclidean")
@@ -48,7 +48,7 @@ def silhouette(predictions: DataFrame, prediction: str, features: str = "feature
 
 
 def correlation_matrix(df: DataFrame, features: str = "features") -> list[list[float]]:
-    """Pearson correlation matrix (M09); a zero-variance feature gives NaN everywhere in its row
+    """Pearson correlation matrix; a zero-variance feature gives NaN everywhere in its row
     and column, its diagonal included."""
     m = Correlation.corr(df, features, "pearson").first()[0].toArray().tolist()
     var = df.select(Summarizer.metrics("variance").summary(F.col(features)).alias("s")).first()["s"]["variance"]
@@ -62,19 +62,19 @@ def correlation_matrix(df: DataFrame, features: str = "features") -> list[list[f
 
 def logistic_elastic_net(df: DataFrame, max_iter: int = 10, reg: float = 0.3, l1_ratio: float = 0.8,
                          features: str = "features", label: str = "label"):
-    """Multinomial logistic regression with an elastic-net penalty (M10)."""
+    """Multinomial logistic regression with an elastic-net penalty."""
     lr = LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=l1_ratio, family="multinomial",
                             standardization=True, fitIntercept=True, featuresCol=features, labelCol=label)
     return lr.fit(df)
 
 
 def logistic_lbfgs(df: DataFrame, features: str = "features", label: str = "label"):
-    """Binary logistic regression by L-BFGS without intercept or penalty (M11)."""
+    """Binary logistic regression by L-BFGS without intercept or penalty."""
     return LogisticRegression(fitIntercept=False, regParam=0.0, featuresCol=features, labelCol=label).fit(df)
 
 
 def fit_with_overrides(estimator, df: DataFrame, *overrides: dict):
-    """Fit with parameter maps merged left to right, later values winning (M12)."""
+    """Fit with parameter maps merged left to right, later values winning."""
     merged: dict = {}
     for o in overrides:
         merged.update(o)
@@ -82,7 +82,7 @@ def fit_with_overrides(estimator, df: DataFrame, *overrides: dict):
 
 
 def tree_pipeline(train: DataFrame, classifier, label: str = "label", features: str = "features") -> PipelineModel:
-    """Index labels (on training rows) and features, fit ``classifier``, decode predictions (M13/M14)."""
+    """Index labels (on training rows) and features, fit ``classifier``, decode predictions."""
     labels = StringIndexer(inputCol=label, outputCol="__label_idx", handleInvalid="keep").fit(train)
     feats = VectorIndexer(inputCol=features, outputCol="__feat_idx", maxCategories=4)
     clf = classifier.setLabelCol("__label_idx").setFeaturesCol("__feat_idx").setPredictionCol("__pred_idx")
@@ -99,7 +99,7 @@ def decision_tree(train: DataFrame, max_depth: int = 5, seed: int = 1, **kw) ->
 
 
 def accuracy(predictions: DataFrame, label: str, prediction: str) -> float:
-    """Share of rows whose prediction equals the label (M24); test error is 1 minus it."""
+    """Share of rows whose prediction equals the label; test error is 1 minus it."""
     ev = MulticlassClassificationEvaluator(labelCol=label, predictionCol=prediction, metricName="accuracy")
     data = predictions.select(F.col(label).cast("double").alias(label), F.col(prediction).cast("double").alias(prediction))
     return ev.evaluate(data)
@@ -107,7 +107,7 @@ def accuracy(predictions: DataFrame, label: str, prediction: str) -> float:
 
 def text_classifier(df: DataFrame, text: str, label: str, num_features: int = 1000, max_iter: int = 100,
                     reg: float = 0.001) -> PipelineModel:
-    """Tokenise, hash and fit logistic regression (M25)."""
+    """Tokenise, hash and fit logistic regression."""
     return Pipeline(stages=[
         Tokenizer(inputCol=text, outputCol="__tokens"),
         HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=num_features),
@@ -116,14 +116,14 @@ def text_classifier(df: DataFrame, text: str, label: str, num_features: int = 10
 
 
 def score_saved_model(model: PipelineModel, path: str, df: DataFrame) -> DataFrame:
-    """Save a fitted pipeline, reload it and score ``df`` with the reloaded copy (M26)."""
+    """Save a fitted pipeline, reload it and score ``df`` with the reloaded copy."""
     model.write().overwrite().save(path)
     return PipelineModel.load(path).transform(df)
 
 
 def index_one_hot(df: DataFrame, col: str):
     """Index categories by frequency (ties by value) and one-hot encode them, keeping the
-    last category (M05, M07); returns the fitted indexer and encoder (outputs ``__index``,
+    last category; returns the fitted indexer and encoder (outputs ``__index``,
     ``__one_hot``)."""
     indexer = StringIndexer(inputCol=col, outputCol="__index", stringOrderType="frequencyDesc").fit(df)
     enc = OneHotEncoder(inputCol="__index", outputCol="__one_hot", dropLast=False).fit(indexer.transform(df))
@@ -131,22 +131,22 @@ def index_one_hot(df: DataFrame, col: str):
 
 
 def index_to_string(df: DataFrame, col: str, out: str, labels: list[str]) -> DataFrame:
-    """Index back to category with the given labels (M06)."""
+    """Index back to category with the given labels."""
     return IndexToString(inputCol=col, outputCol=out, labels=labels).transform(df)
 
 
 def als(train: DataFrame, user: str, item: str, rating: str, rank: int = 10, max_iter: int = 5,
         reg: float = 0.01, seed: int = 1) -> ALSModel:
-    """Explicit-rating matrix factorisation; unseen users and items are dropped when scoring (M18)."""
+    """Explicit-rating matrix factorisation; unseen users and items are dropped when scoring."""
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
                coldStartStrategy="drop", nonnegative=False, implicitPrefs=False, seed=seed).fit(train)
 
 
 def rmse(predictions: DataFrame, label: str, prediction: str = "prediction") -> float:
-    """Root-mean-square error (M23)."""
+    """Root-mean-square error."""
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(predictions)
 
 
 def split_part(df: DataFrame, test_fraction: float, seed: int, name: str = "part") -> DataFrame:
-    """Label each row 'test' with probability ``test_fraction``, else 'train', independently (O07)."""
+    """Label each row 'test' with probability ``test_fraction``, else 'train', independently."""
     return df.withColumn(name, F.when(F.rand(seed) < test_fraction, "test").otherwise("train"))

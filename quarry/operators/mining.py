@@ -55,7 +55,7 @@ class Itemsets:
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float, path: str, items: str = "items") -> Itemsets:
-    """Itemsets contained in at least ``ceil(min_support * N)`` baskets (B01).
+    """Itemsets contained in at least ``ceil(min_support * N)`` baskets.
 
     FP-growth runs once; its itemsets are written to ``path`` and read back,
     cutting the lineage so later uses never repeat the mining.
@@ -71,7 +71,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, path: str, items:
 
 
 def association_rules(mined: Itemsets, min_confidence: float) -> DataFrame:
-    """Rules ``X -> y`` with one consequent (B02).
+    """Rules ``X -> y`` with one consequent.
 
     For each frequent itemset S and each y in S, X = S without y;
     confidence = freq(S) / freq(X) and lift = confidence / (freq({y}) / N).
@@ -98,7 +98,7 @@ def association_rules(mined: Itemsets, min_confidence: float) -> DataFrame:
 
 def rules_report(rules: DataFrame) -> DataFrame:
     """Flat rules: comma-joined antecedent, consequent text, confidence and lift to three
-    places, rounded half up (B06)."""
+    places, rounded half up."""
     return rules.select(
         join_array("antecedent").alias("antecedent"),
         F.col("consequent").cast("string").alias("consequent"),
@@ -108,14 +108,14 @@ def rules_report(rules: DataFrame) -> DataFrame:
 
 
 def item_frequencies(mined: Itemsets, item_name: str = "item") -> DataFrame:
-    """Frequent single items and the number of baskets containing each (B05)."""
+    """Frequent single items and the number of baskets containing each."""
     return mined.itemsets.where(F.size("items") == 1).select(
         F.col("items")[0].alias(item_name), F.col("freq")
     )
 
 
 def itemset_members(mined: Itemsets, names: DataFrame | None = None) -> DataFrame:
-    """Number the itemsets of two or more items and list their members (B04).
+    """Number the itemsets of two or more items and list their members.
 
     Ids are consecutive from 0 in ascending item-list order (element by
     element, a list before its extensions).  ``names`` (``item, name``) is
@@ -131,7 +131,7 @@ def itemset_members(mined: Itemsets, names: DataFrame | None = None) -> DataFram
 
 
 def related_items_json(mined: Itemsets, item_name: str = "item") -> DataFrame:
-    """Per frequent item, a JSON array of ``{"associationNum":F,"methodId":m}`` (B07).
+    """Per frequent item, a JSON array of ``{"associationNum":F,"methodId":m}``.
 
     One entry per (shared itemset of two or more items, partner); entries
     sorted by partner, then frequency.  Pairs are made inside each itemset
@@ -161,7 +161,7 @@ def related_items_json(mined: Itemsets, item_name: str = "item") -> DataFrame:
 
 
 def predict_basket_items(rules: DataFrame, baskets: DataFrame, items: str = "items") -> DataFrame:
-    """Consequents of every rule whose antecedent is within the basket, less the basket's items (B03).
+    """Consequents of every rule whose antecedent is within the basket, less the basket's items.
 
     Rules are keyed by the smallest antecedent item and joined to the
     basket's items, so each basket meets only rules that could apply; the

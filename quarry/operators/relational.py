@@ -45,7 +45,7 @@ def assign_row_ids(
     name: str = "row_id",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Append consecutive ids from 0 in the order of ``order_by`` (P06).
+    """Append consecutive ids from 0 in the order of ``order_by``.
 
     The rows are range-partitioned and sorted inside each partition, then
     checkpointed once so the sampled range bounds cannot change between jobs.
@@ -86,7 +86,7 @@ def pairs_within_groups(
     ordered: bool = True,
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """Pairs of distinct members sharing a group (J04 / J05 on a key).
+    """Pairs of distinct members sharing a group.
 
     Returns ``group, a, b`` plus ``a_<col>``/``b_<col>`` for each payload
     column.  With ``ordered`` only pairs with ``a < b`` are returned, else both
@@ -129,7 +129,7 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
 
 def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose given columns are all present (P03)."""
+    """Keep rows whose given columns are all present."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -137,12 +137,12 @@ def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Distinct left rows absent from the right, nulls comparing equal (U01, SQL ``EXCEPT``)."""
+    """Distinct left rows absent from the right, nulls comparing equal (SQL ``EXCEPT``)."""
     return left.subtract(right)
 
 
 def top_k_keys(df: DataFrame, key: str, k: int = 3, count_name: str = "count") -> DataFrame:
-    """The ``k`` most frequent values of ``key`` with their counts and 1-based rank (O03).
+    """The ``k`` most frequent values of ``key`` with their counts and 1-based rank.
 
     Counts are combined map-side; the top-k is a bounded ``TakeOrderedAndProject``.
     """
@@ -155,23 +155,89 @@ def top_k_keys(df: DataFrame, key: str, k: int = 3, count_name: str = "count") -
 def detect_skewed_keys(
     df: DataFrame, key: str, fraction: float = 0.4, k: int = 3, seed: int = 7, count_name: str = "sample_count"
 ) -> DataFrame:
-    """Sample with replacement and report the hottest keys, counts not scaled up (O06)."""
+    """Sample with replacement and report the hottest keys, counts not scaled up."""
     sampled = df.select(key).sample(withReplacement=True, fraction=fraction, seed=seed)
     return top_k_keys(sampled, key, k, count_name)
 
 
 def secondary_sort(df: DataFrame, key: str, time: str, value: str, seq: str, name: str = "series") -> DataFrame:
     """Per key, ``(time, value)`` pairs in time order; a repeated time keeps the value of
-    its highest ``seq`` (O04)."""
+    its highest ``seq``."""
     last = df.groupBy(key, time).agg(F.max_by(F.col(value), F.col(seq)).alias(value))
     return last.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(time, value))).alias(name))
 
 
 def count_cached(df: DataFrame, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> int:
-    """Persist ``df`` and materialise it with a count (A08)."""
+    """Persist ``df`` and materialise it with a count."""
     return df.persist(storage_level).count()
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.4, replace: bool = True, seed: int = 7) -> DataFrame:
-    """Random sample, with replacement by default (O05)."""
+    """Random sample, with replacement by default."""
     return df.sample(withReplacement=replace, fraction=fraction, seed=seed)
+
+
+def sql_over_views(spark, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names.
+
+    A view may be redefined from itself: the new DataFrame is planned from
+    the old view before the name is replaced.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def join_sort_merge(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """Equi-join planned as a sort-merge join, for inputs too large to broadcast."""
+    return left.hint("merge").join(right, on, how)
+
+
+def filter_array_size(df: DataFrame, col: str, min_size: int | None = None, max_size: int | None = None) -> DataFrame:
+    """Keep rows whose array ``col`` has a size within the given bounds."""
+    cond = F.lit(True)
+    if min_size is not None:
+        cond = cond & (F.size(col) >= min_size)
+    if max_size is not None:
+        cond = cond & (F.size(col) <= max_size)
+    return df.where(cond)
+
+
+def to_json_array(col: str | Column, order_by: Sequence[str] = ()) -> Column:
+    """A list of structs serialised as one JSON array string, optionally sorted first."""
+    c = F.col(col) if isinstance(col, str) else col
+    if order_by:
+        c = F.array_sort(c)
+    return F.to_json(c)
+
+
+def map_records(df: DataFrame, fn, schema) -> DataFrame:
+    """Apply an opaque per-record function in Arrow batches.
+
+    ``fn`` takes and returns a ``pyarrow.RecordBatch``; prefer a ``select`` of
+    built-in expressions whenever the mapping can be written with them.
+    """
+
+    def run(batches):
+        for b in batches:
+            yield fn(b)
+
+    return df.mapInArrow(run, schema)
+
+
+def write_partitions(df: DataFrame, open_writer) -> None:
+    """Write each partition through a user writer opened once per partition.
+
+    ``open_writer()`` returns an object with ``write(row)`` and ``close()``;
+    one connection serves a whole partition instead of one per row.
+    """
+
+    def run(rows):
+        w = open_writer()
+        try:
+            for r in rows:
+                w.write(r)
+        finally:
+            w.close()
+
+    df.foreachPartition(run)

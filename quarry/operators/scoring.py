@@ -57,7 +57,7 @@ def parse_pmml_regression(text: str) -> RegressionTable:
     if len(tables) == 2:
         other = tables[1]
         if _children(other, "NumericPredictor") or float(other.get("intercept", "0")) != 0.0:
-            raise ValueError("the reference table must be empty")
+            raise ValueError("the table of the other category must be empty")
     cats = [t.get("targetCategory") for t in tables]
     return RegressionTable(intercept, coefs, norm, main.get("targetCategory"), [c for c in cats if c is not None])
 

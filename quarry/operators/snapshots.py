@@ -72,7 +72,7 @@ def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
 
 
 def snapshot_create(df: DataFrame, path: str, as_of: _dt.datetime | None = None) -> int:
-    """Write version 0; fail if the table already has a version (D01)."""
+    """Write version 0; fail if the table already has a version."""
     spark = df.sparkSession
     if _versions(spark, path):
         raise FileExistsError(f"versioned table already exists at {path}")
@@ -82,7 +82,7 @@ def snapshot_create(df: DataFrame, path: str, as_of: _dt.datetime | None = None)
 
 
 def snapshot_overwrite(df: DataFrame, path: str, as_of: _dt.datetime | None = None) -> int:
-    """Replace the contents as a new version n + 1 and return n + 1 (D04).
+    """Replace the contents as a new version n + 1 and return n + 1.
 
     ``df`` may read the current version: the new version goes to a new folder,
     so the read and the write never touch the same files.
@@ -98,7 +98,7 @@ def snapshot_overwrite(df: DataFrame, path: str, as_of: _dt.datetime | None = No
 
 
 def snapshot_read(spark: SparkSession, path: str) -> DataFrame:
-    """Read the latest complete version (D02)."""
+    """Read the latest complete version."""
     versions = _versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no versioned table at {path}")
@@ -109,7 +109,7 @@ def snapshot_as_of(
     spark: SparkSession, path: str, version: int | None = None, timestamp: _dt.datetime | None = None
 ) -> DataFrame:
     """Read an earlier version by number, or the latest version standing at or before
-    ``timestamp`` (D07)."""
+    ``timestamp``."""
     versions = _versions(spark, path)
     if version is None:
         if timestamp is None:
@@ -125,7 +125,7 @@ def snapshot_as_of(
 
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
-    """Assign ``assignments`` where ``condition`` is true (D05).
+    """Assign ``assignments`` where ``condition`` is true.
 
     Every expression sees the old row; a null condition leaves the row alone.
     """
@@ -139,7 +139,7 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Remove rows where ``condition`` is true; a null condition keeps the row (D06)."""
+    """Remove rows where ``condition`` is true; a null condition keeps the row."""
     return df.where(~F.coalesce(condition, F.lit(False)))
 
 
@@ -150,7 +150,7 @@ def merge_upsert(
     update: Mapping[str, Column] | None = None,
     insert: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Update matched target rows, insert unmatched source rows, keep the rest (D03).
+    """Update matched target rows, insert unmatched source rows, keep the rest.
 
     ``update`` and ``insert`` map target columns to expressions over the
     source columns, referenced as ``src.<name>``; target columns are
@@ -189,3 +189,29 @@ def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     if dup:
         raise ValueError(f"several source rows share a key in {list(keys)}")
     return df
+
+
+def sink_keyed_upsert(df: DataFrame, path: str, keys: Sequence[str], seq: str | None = None) -> int:
+    """Write rows into a primary-key table by key: existing keys are replaced, new keys
+    inserted, other rows kept; the result is a new version of the table at ``path``.
+
+    Several input rows for one key are reduced to the one with the highest
+    ``seq`` (required when keys repeat).
+    """
+    spark = df.sparkSession
+    if seq is not None:
+        cols = [c for c in df.columns if c not in keys]
+        df = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(seq)).alias("__r")).select(
+            *keys, *[F.col(f"__r.{c}").alias(c) for c in cols]
+        )
+    else:
+        assert_unique_keys(df, keys)
+    if not _versions(spark, path):
+        return snapshot_create(df, path)
+    current = snapshot_read(spark, path)
+    return snapshot_overwrite(merge_upsert(current, df, keys), path)
+
+
+def scan_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a primary-key table written by ``sink_keyed_upsert``."""
+    return snapshot_read(spark, path)

@@ -143,7 +143,7 @@ FROM topic_scores t JOIN question_methods q ON t.topic_id = q.topic_id
 # ---------------------------------------------------------------- cell tables
 
 def usage_cells(scores: DataFrame) -> DataFrame:
-    """Distinct exam sittings per (question, school, teacher) as ``info:teacher_count`` cells (K12).
+    """Distinct exam sittings per (question, school, teacher) as ``info:teacher_count`` cells.
 
     Only exam-mode answers by a real teacher count; teacher ids compare
     exactly.  ``count_distinct`` is planned as two aggregations, so a hot
@@ -195,7 +195,7 @@ GROUP BY topic_id, school_id, teacher_id
 
 
 def rate_cells(rates: DataFrame) -> DataFrame:
-    """Five ``info`` cells per rate row key (K13): the four key parts and the rate.
+    """Five ``info`` cells per rate row key: the four key parts and the rate.
 
     Rows with a null key part are dropped.  Each cell takes its value from
     the latest ``computed_at`` among the key's rows where it is not null (ties:

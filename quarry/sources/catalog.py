@@ -1,4 +1,4 @@
-"""Catalog tables loaded from delimited text exports (S09)."""
+"""Catalog tables loaded from delimited text exports."""
 
 from __future__ import annotations
 

@@ -22,12 +22,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one Parquet table (S01)."""
+    """Scan one Parquet table."""
     return spark.read.parquet(table_path(root, name))
 
 
 def scan_partition(spark: SparkSession, root: str, **partition) -> DataFrame:
-    """Read the rows of one ``col=value`` partition of a Parquet dataset (S02).
+    """Read the rows of one ``col=value`` partition of a Parquet dataset.
 
     The filter on the partition column prunes directories at planning time;
     the partition columns are dropped from the result.
@@ -41,7 +41,7 @@ def scan_partition(spark: SparkSession, root: str, **partition) -> DataFrame:
 def scan_delimited(
     spark: SparkSession, path: str, sep: str, schema: StructType | str, strict: bool = False
 ) -> DataFrame:
-    """Split delimited text lines into typed records (S03).
+    """Split delimited text lines into typed records.
 
     Quoting is off, so a field is exactly the text between separators.  With
     ``strict`` a line whose arity or types do not match fails the job.
@@ -56,7 +56,7 @@ def scan_delimited(
 
 
 def scan_libsvm(spark: SparkSession, path: str, num_features: int | None = None) -> DataFrame:
-    """Read ``label index:value ...`` lines (1-based indices) as sparse vectors (S04)."""
+    """Read ``label index:value ...`` lines (1-based indices) as sparse vectors."""
     reader = spark.read.format("libsvm")
     if num_features:
         reader = reader.option("numFeatures", str(num_features))
@@ -64,7 +64,7 @@ def scan_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
 
 
 def parse_labeled_points(df: DataFrame, col: str = "value") -> DataFrame:
-    """Turn ``label,f1 f2 ...`` strings into ``label`` and a dense ``features`` vector (S05)."""
+    """Turn ``label,f1 f2 ...`` strings into ``label`` and a dense ``features`` vector."""
     from pyspark.ml.functions import array_to_vector
 
     parts = F.split(F.col(col), ",", 2)
@@ -75,13 +75,13 @@ def parse_labeled_points(df: DataFrame, col: str = "value") -> DataFrame:
 
 
 def scan_jdbc(spark: SparkSession, url: str, table: str, **options) -> DataFrame:
-    """Read a whole JDBC table (S06); pass partitionColumn/lowerBound/upperBound/numPartitions
+    """Read a whole JDBC table; pass partitionColumn/lowerBound/upperBound/numPartitions
     in ``options`` to read in parallel."""
     return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
 
 
 def sink_jdbc_overwrite(df: DataFrame, url: str, table: str, **options) -> None:
-    """Replace a JDBC table's rows while keeping its definition (S12)."""
+    """Replace a JDBC table's rows while keeping its definition."""
     (
         df.write.format("jdbc")
         .option("url", url)
@@ -94,19 +94,19 @@ def sink_jdbc_overwrite(df: DataFrame, url: str, table: str, **options) -> None:
 
 
 def sink_json(df: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Overwrite a folder with JSON-lines files of (possibly nested) rows (S13)."""
+    """Overwrite a folder with JSON-lines files of (possibly nested) rows."""
     if num_files:
         df = df.coalesce(num_files)
     df.write.mode("overwrite").json(path)
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a Parquet dataset (S14)."""
+    """Write a Parquet dataset."""
     df.write.mode(mode).parquet(path)
 
 
 def sink_text_by_key(df: DataFrame, key: str | Column, value: str, path: str, key_name: str = "key") -> None:
-    """One output folder per key value; the files hold only the value lines (S15)."""
+    """One output folder per key value; the files hold only the value lines."""
     k = F.col(key) if isinstance(key, str) else key
     name = key if isinstance(key, str) else key_name
     df.select(k.alias(name), F.col(value).alias("value")).write.mode("overwrite").partitionBy(name).text(path)

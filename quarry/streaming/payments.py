@@ -38,7 +38,7 @@ def ok_payments(messages: DataFrame, watermark: str | None = None) -> DataFrame:
 
 
 def batch_totals(messages: DataFrame, seconds: int = 5, watermark: str | None = None) -> DataFrame:
-    """Fee total and count of ok payments per ``seconds``-long arrival batch (T09).
+    """Fee total and count of ok payments per ``seconds``-long arrival batch.
 
     A batch without ok payments has no row.
     """
@@ -49,7 +49,7 @@ def batch_totals(messages: DataFrame, seconds: int = 5, watermark: str | None =
 
 
 def sliding_totals(messages: DataFrame, size: str = "12 seconds", slide: str = "3 seconds", watermark: str | None = None) -> DataFrame:
-    """Fee total and count of ok payments per sliding arrival window (T10); each payment
+    """Fee total and count of ok payments per sliding arrival window; each payment
     lies in size/slide windows and late payments count in their own windows."""
     ok = ok_payments(messages, watermark)
     return ok.groupBy(F.window("msg_timestamp", size, slide).alias("w")).agg(
@@ -66,7 +66,7 @@ def latest_by_order(messages: DataFrame, watermark: str | None = None) -> DataFr
 
 
 def order_cells(latest: DataFrame) -> DataFrame:
-    """Cells ``cf:fee`` (six decimals) and ``cf:sendTime`` (epoch ms) under each order code (T15)."""
+    """Cells ``cf:fee`` (six decimals) and ``cf:sendTime`` (epoch ms) under each order code."""
     return latest.select(
         F.col("order_code").alias("row_key"),
         F.explode(
