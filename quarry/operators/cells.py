@@ -49,40 +49,32 @@ def cells_from_rows(
 
     ``cols`` maps qualifiers to value columns (a list uses column names).
     Rows giving the same cell are reduced to the one with the highest
-    ``seq``; on a tie, the higher ``rank`` value (default: the value itself).
+    ``seq`` among those where the column is not null; on a tie, the higher
+    ``rank`` value (default: the value itself).  The rows of a key are
+    reduced in one aggregation, one ``max_by`` per column, so the shuffle
+    carries one partial row per key rather than one row per cell.
     """
     if not isinstance(cols, Mapping):
         cols = {c: c for c in cols}
     rank = rank or {}
-    entries = []
+    s = _col(seq).cast("bigint")
+    picks = []
     for q, c in cols.items():
         v = _col(c)
+        text = v.cast("string")
         r = rank.get(q)
-        entries.append(
-            F.struct(
-                F.lit(q).alias("qualifier"),
-                v.cast("string").alias("value"),
-                (r.cast("double") if r is not None else F.lit(None).cast("double")).alias("rank"),
-            )
+        order = F.struct(s.alias("seq"), (r.cast("double") if r is not None else F.lit(None).cast("double")).alias("rank"), text.alias("v"))
+        picks.append(
+            F.max_by(F.struct(text.alias("value"), s.alias("seq")), F.when(v.isNotNull(), order)).alias(f"__{q}")
         )
-    exploded = df.select(
-        _col(row_key).alias("row_key"),
-        _col(seq).cast("bigint").alias("seq"),
-        F.explode(F.array(*entries)).alias("__c"),
-    ).where(F.col("__c.value").isNotNull() & F.col("row_key").isNotNull())
-    latest = exploded.groupBy("row_key", F.col("__c.qualifier").alias("qualifier")).agg(
-        F.max_by(
-            F.struct(F.col("__c.value").alias("value"), F.col("seq")),
-            F.struct(F.col("seq"), F.col("__c.rank"), F.col("__c.value")),
-        ).alias("__w")
-    )
-    return latest.select(
-        "row_key",
-        F.lit(family).alias("family"),
-        "qualifier",
-        F.col("__w.value").alias("value"),
-        F.col("__w.seq").alias("seq"),
-    )
+    reduced = df.where(_col(row_key).isNotNull()).groupBy(_col(row_key).alias("row_key")).agg(*picks)
+    entries = [
+        F.struct(F.lit(q).alias("qualifier"), F.col(f"__{q}.value").alias("value"), F.col(f"__{q}.seq").alias("seq"))
+        for q in cols
+    ]
+    return reduced.select("row_key", F.explode(F.array(*entries)).alias("__c")).where(
+        F.col("__c.value").isNotNull()
+    ).select("row_key", F.lit(family).alias("family"), "__c.qualifier", "__c.value", "__c.seq")
 
 
 def cells_put(cells: DataFrame, puts: DataFrame) -> DataFrame:

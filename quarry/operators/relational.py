@@ -97,7 +97,7 @@ def pairs_within_groups(
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
     hot = sizes.where(F.col("__size") > hot_rows).select(
         group, F.ceil(F.col("__size") / F.lit(hot_rows)).cast("int").alias("__buckets")
-    )
+    ).persist()
     tagged = df.join(bounded_broadcast(hot), group, "left").withColumn(
         "__buckets", F.coalesce(F.col("__buckets"), F.lit(1))
     )

@@ -32,9 +32,9 @@ def school_method_mastery(spark: SparkSession, root: str) -> DataFrame:
     the knowledge point's name comes from the dictionary, null if missing.
     """
     rates = filter_not_null(read_table(spark, root, "method_rates"), RATE_KEY + ["rate"])
-    current = latest_by(rates, RATE_KEY, ["computed_at", "rate"], ["rate"])
+    current = latest_by(rates, RATE_KEY, ["computed_at", "rate"], ["rate"])  # one row per student and key
     summary = current.groupBy("school_id", "semester_id", "method_id").agg(
-        F.count_distinct("student_id").alias("n_students"),
+        F.count(F.lit(1)).alias("n_students"),
         (F.sum("rate").cast("double") / F.count("rate")).alias("avg_rate"),
     )
     names = read_table(spark, root, "knowledge_points").select(
