@@ -140,6 +140,34 @@ FROM topic_scores t JOIN question_methods q ON t.topic_id = q.topic_id
 """
 
 
+def topic_usage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Usage of each exam question in exam mode: distinct sittings, schools and teachers,
+    answers and mean score.
+
+    Only exam-mode answers count; teachers count when present and not ``'0'``
+    (ids compare exactly).  The distinct counts are planned with partial
+    aggregation per distinct key, so a popular question never moves its raw
+    answers through one task.
+    """
+    exam = read_table(spark, root, "topic_scores").where(F.col("mode") == 0)
+    teacher = F.when(F.col("teacher_id") != "0", F.col("teacher_id"))
+    return exam.groupBy("topic_id").agg(
+        F.count_distinct("exam_group_id").alias("n_sittings"),
+        F.count_distinct("school_id").alias("n_schools"),
+        F.count_distinct(teacher).alias("n_teachers"),
+        F.count(F.lit(1)).alias("n_answers"),
+        (F.sum("score").cast("double") / F.count("score")).alias("avg_score"),
+    )
+
+
+TOPIC_USAGE_SUMMARY_SQL = """
+SELECT topic_id, count(DISTINCT exam_group_id) AS n_sittings, count(DISTINCT school_id) AS n_schools,
+       count(DISTINCT CASE WHEN teacher_id <> '0' THEN teacher_id END) AS n_teachers,
+       count(*) AS n_answers, avg(score)::DOUBLE AS avg_score
+FROM topic_scores WHERE mode = 0 GROUP BY topic_id
+"""
+
+
 # ---------------------------------------------------------------- cell tables
 
 def usage_cells(scores: DataFrame) -> DataFrame:

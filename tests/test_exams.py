@@ -11,6 +11,7 @@ CASES = [
     (exams.topic_teacher_usage_cells, exams.TOPIC_TEACHER_USAGE_CELLS_SQL),
     (exams.method_rate_cells, exams.METHOD_RATE_CELLS_SQL),
     (exams.answer_rate_lookup, exams.ANSWER_RATE_LOOKUP_SQL),
+    (exams.topic_usage_summary, exams.TOPIC_USAGE_SUMMARY_SQL),
 ]
 
 
