@@ -48,3 +48,37 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def stable_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root whose name is fixed by ``parts`` (model stores)."""
     return os.path.join(shared_root(spark), "quarry", *parts)
+
+
+def cluster_settings(
+    input_bytes: int,
+    executors: int,
+    cores_per_executor: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+) -> dict[str, str]:
+    """Spark settings sized for a job reading ``input_bytes`` on the given cluster.
+
+    Shuffle partitions are sized so that one partition holds about
+    ``target_partition_bytes`` of the input (at least two waves of tasks),
+    and adaptive execution coalesces small partitions and splits skewed
+    ones at run time.  Streaming state lives in RocksDB, off the JVM heap.
+    Apply with ``SparkSession.builder.config(map=...)`` before the session
+    starts; none of the jobs sets these itself.
+    """
+    slots = max(1, executors * cores_per_executor)
+    partitions = max(2 * slots, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.parquet.filterPushdown": "true",
+    }

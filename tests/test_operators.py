@@ -178,3 +178,12 @@ def test_load_intent_tables(spark):
     assert sorted(tuple(r) for r in vocab.collect()) == [("nm", 0), ("评分", 1)]
     assert sorted((r.label, r.template) for r in templates.collect()) == [(0.0, ["nm", "评分"]), (11.0, ["nnt", "nnr", "合作"])]
     assert sorted(tuple(r) for r in examples.collect()) == [("nm的评分", 0.0), ("nm评分", 0.0)]
+
+
+def test_cluster_settings_scale_with_input():
+    from quarry.session import cluster_settings
+
+    small = cluster_settings(10 * 2**30, executors=10, cores_per_executor=4)
+    big = cluster_settings(100 * 2**40, executors=1000, cores_per_executor=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
