@@ -35,16 +35,22 @@ def lexicon_terms(lexicon: DataFrame) -> DataFrame:
     """One row per term: tag ``nm``, ``nr`` (any tag starting with nr) or ``ng``, the first of
     them when a term has several; with the term's first character and length."""
     tag = F.when(F.col("tag").startswith("nr"), "nr").otherwise(F.col("tag"))
-    rank = F.when(tag == "nm", 0).when(tag == "nr", 1).when(tag == "ng", 2)
-    kept = lexicon.select("term", tag.alias("tag"), rank.alias("rank")).where(
-        F.col("rank").isNotNull() & (F.length("term") > 0)
-    )
-    best = kept.groupBy("term").agg(F.min_by("tag", "rank").alias("tag"))
+    rank = F.when(tag == "nm", 1).when(tag == "nr", 2).when(tag == "ng", 3)
+    kept = lexicon.select("term", rank.alias("rank")).where(F.col("rank").isNotNull() & (F.length("term") > 0))
+    best = kept.groupBy("term").agg(F.min("rank").alias("rank"))
     return best.select(
-        "term", "tag", F.substring("term", 1, 1).alias("first"), F.length("term").alias("len")
+        "term",
+        "rank",
+        _tag_of(F.col("rank")).alias("tag"),
+        F.substring("term", 1, 1).alias("first"),
+        F.length("term").alias("len"),
     )
 
 
+def _tag_of(rank: Column) -> Column:
+    return F.when(rank == 1, "nm").when(rank == 2, "nr").when(rank == 3, "ng")
+
+
 def tag_terms(questions: DataFrame, lexicon: DataFrame, id_col: str = "question_id", text: str = "text") -> DataFrame:
     """Add ``terms`` (array of ``(word, tag)``) to each question.
 
@@ -58,8 +64,11 @@ def tag_terms(questions: DataFrame, lexicon: DataFrame, id_col: str = "question_
         id_col, text, F.posexplode(F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).alias("pos", "first")
     )
     cands = chars.join(terms, "first").where(F.substring(F.col(text), F.col("pos") + 1, F.col("len")) == F.col("term"))
-    best = cands.groupBy(id_col, "pos").agg(F.max_by(F.struct("len", "tag"), "len").alias("m"))
-    matches = best.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("pos", "m"))).alias("__m"))
+    # longest match per position: length and tag rank packed in one integer, so the
+    # reduction is a hash aggregation
+    best = cands.groupBy(id_col, "pos").agg(F.max(F.col("len") * 4 + F.col("rank")).alias("__lr"))
+    entry = F.struct((F.col("__lr") / 4).cast("int").alias("len"), _tag_of(F.col("__lr") % 4).alias("tag"))
+    matches = best.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("pos", entry))).alias("__m"))
     q = questions.join(matches, id_col, "left").withColumn(
         "__m", F.coalesce("__m", F.create_map().cast("map<int,struct<len:int,tag:string>>"))
     ).withColumn("__c", F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0))

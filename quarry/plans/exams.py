@@ -9,12 +9,12 @@ conditionally seed and erase cells with set-based joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import composite_key
 from quarry.operators import cells as C
-from quarry.operators.relational import bounded_broadcast, except_distinct, filter_not_null, latest_by
+from quarry.operators.relational import bounded_broadcast, except_distinct, filter_not_null
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -25,6 +25,18 @@ RATE_KEY = ["school_id", "semester_id", "student_id", "method_id"]
 
 # ---------------------------------------------------------------- summaries
 
+def time_then_rate(time: str = "computed_at", rate: str = "rate") -> Column:
+    """(time, rate) packed exactly into one decimal(38,0) that orders like the pair.
+
+    A rate of type decimal(6,4) spans -99.9999..99.9999, so after shifting it
+    fits in seven digits below the microsecond timestamp.  With a numeric
+    ordering ``max_by`` runs as a hash aggregation instead of sorting every row.
+    """
+    micros = F.unix_micros(F.col(time)).cast("decimal(38,0)")
+    shifted = (F.col(rate) * 10_000 + 1_000_000).cast("decimal(38,0)")
+    return micros * F.lit(10_000_000).cast("decimal(38,0)") + shifted
+
+
 def school_method_mastery(spark: SparkSession, root: str) -> DataFrame:
     """Students rated and mean current rate per school, semester and knowledge point.
 
@@ -32,7 +44,7 @@ def school_method_mastery(spark: SparkSession, root: str) -> DataFrame:
     the knowledge point's name comes from the dictionary, null if missing.
     """
     rates = filter_not_null(read_table(spark, root, "method_rates"), RATE_KEY + ["rate"])
-    current = latest_by(rates, RATE_KEY, ["computed_at", "rate"], ["rate"])  # one row per student and key
+    current = rates.groupBy(*RATE_KEY).agg(F.max_by("rate", time_then_rate()).alias("rate"))
     summary = current.groupBy("school_id", "semester_id", "method_id").agg(
         F.count(F.lit(1)).alias("n_students"),
         (F.sum("rate").cast("double") / F.count("rate")).alias("avg_rate"),
