@@ -104,7 +104,9 @@ def _predicate(el) -> Column:
             return col.isNotNull()
         if op not in _OPS:
             raise ValueError(f"unsupported operator {op}")
-        return _OPS[op](col.cast("double"), F.lit(float(el.get("value"))))
+        x = col.cast("double")
+        # a missing or NaN input leaves the predicate unknown, so the node is not taken
+        return F.when(x.isNotNull() & ~F.isnan(x), _OPS[op](x, F.lit(float(el.get("value"))))).otherwise(F.lit(False))
     if kind == "CompoundPredicate" and el.get("booleanOperator") in ("and", "or"):
         parts = [_predicate(c) for c in el if _local(c.tag) != "Extension"]
         out = parts[0]
