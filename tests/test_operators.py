@@ -187,3 +187,12 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 * 2**40, executors=1000, cores_per_executor=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from quarry.__main__ import jobs, main
+
+    assert "exams.school_method_mastery" in jobs() and "payments.payment_daily_summary" in jobs()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    assert main(["social.graph_filtered_counts", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == 1
