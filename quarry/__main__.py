@@ -14,7 +14,7 @@ import inspect
 import pkgutil
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import quarry.plans
 
@@ -29,7 +29,8 @@ def jobs() -> dict[str, object]:
                 continue
             params = list(inspect.signature(fn).parameters.values())
             required = [p for p in params if p.default is p.empty and p.kind is not p.KEYWORD_ONLY]
-            if [p.name for p in params[:2]] == ["spark", "root"] and len(required) == 2:
+            returns = inspect.signature(fn).return_annotation
+            if [p.name for p in params[:2]] == ["spark", "root"] and len(required) == 2 and returns in ("DataFrame", DataFrame):
                 found[f"{info.name}.{name}"] = fn
     return found
 
