@@ -37,14 +37,16 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a one-line marker file (version times, base pointers) on shared storage."""
     fs, p, _ = _fs(spark, path)
     out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The first line of a marker file, or None when it does not exist."""
     fs, p, jvm = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -77,7 +79,7 @@ def snapshot_create(df: DataFrame, path: str, as_of: _dt.datetime | None = None)
     if _versions(spark, path):
         raise FileExistsError(f"versioned table already exists at {path}")
     df.write.mode("errorifexists").parquet(_version_path(path, 0))
-    _write_text(spark, f"{path.rstrip('/')}/_as_of/0", _stamp(as_of))
+    write_marker(spark, f"{path.rstrip('/')}/_as_of/0", _stamp(as_of))
     return 0
 
 
@@ -93,7 +95,7 @@ def snapshot_overwrite(df: DataFrame, path: str, as_of: _dt.datetime | None = No
         return snapshot_create(df, path, as_of)
     nxt = versions[-1] + 1
     df.write.mode("errorifexists").parquet(_version_path(path, nxt))
-    _write_text(spark, f"{path.rstrip('/')}/_as_of/{nxt}", _stamp(as_of))
+    write_marker(spark, f"{path.rstrip('/')}/_as_of/{nxt}", _stamp(as_of))
     return nxt
 
 
@@ -115,7 +117,7 @@ def snapshot_as_of(
         if timestamp is None:
             raise ValueError("give a version or a timestamp")
         limit = _stamp(timestamp)
-        eligible = [v for v in versions if (_read_text(spark, f"{path.rstrip('/')}/_as_of/{v}") or "") <= limit]
+        eligible = [v for v in versions if (read_marker(spark, f"{path.rstrip('/')}/_as_of/{v}") or "") <= limit]
         if not eligible:
             raise FileNotFoundError(f"no version of {path} as of {limit}")
         version = eligible[-1]

@@ -330,7 +330,11 @@ def rate_cells_scan_range(
 
 
 def rate_cells_delete_students(spark: SparkSession, root: str) -> DataFrame:
-    """Erase every rate cell row that belongs to a student the change feed deletes."""
+    """Erase every rate cell row that belongs to a student the change feed deletes.
+
+    The deletion is written to the cell table as delete markers; the
+    remaining cells are read back.
+    """
     rates = filter_not_null(read_table(spark, root, "method_rates"), RATE_KEY)
     owners = rates.select(composite_key(*RATE_KEY).alias("row_key"), "student_id").distinct()
     deleted = (
@@ -340,9 +344,9 @@ def rate_cells_delete_students(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     doomed = owners.join(deleted, "student_id", "left_semi").select("row_key")
-    path, cells = _published_rate_cells(spark, root)
-    remaining = C.cells_delete_rows(cells, doomed)
-    return remaining.select("row_key", "family", "qualifier", "value")
+    path, _ = _published_rate_cells(spark, root)
+    C.delete_cell_rows(spark, path, doomed)
+    return C.read_cells(spark, path).select("row_key", "family", "qualifier", "value")
 
 
 def seed_missing_rate_cells(spark: SparkSession, root: str, default: str = "0.0000") -> DataFrame:
