@@ -369,3 +369,31 @@ def seed_missing_rate_cells(spark: SparkSession, root: str, default: str = "0.00
     _, checked = C.cells_check_and_put(cells, requests)
     C.write_cells(checked.where("applied").select(*C.CELL_COLUMNS), path)
     return checked.select("row_key", "applied")
+
+
+RATE_HISTORY_BY_STUDENT_SQL = """
+WITH t AS (
+  SELECT student_id, method_id, computed_at, max(rate) AS rate FROM method_rates
+  WHERE student_id IS NOT NULL AND method_id IS NOT NULL AND rate IS NOT NULL AND computed_at IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT student_id, method_id, list({'computed_at': computed_at, 'rate': rate} ORDER BY computed_at) AS history
+FROM t GROUP BY 1, 2
+"""
+
+RATE_CELLS_SCAN_RANGE_SQL = (
+    "SELECT * FROM (" + METHOD_RATE_CELLS_SQL + ") "
+    "WHERE row_key >= '1001_2024-2025-1_' AND row_key < '1001_2024-2025-1`'"
+)
+
+RATE_CELLS_DELETE_STUDENTS_SQL = (
+    "WITH cells AS (" + METHOD_RATE_CELLS_SQL + "), "
+    "owners AS (SELECT DISTINCT concat_ws('_', CAST(school_id AS VARCHAR), semester_id, student_id, "
+    "CAST(method_id AS VARCHAR)) AS row_key, student_id FROM method_rates WHERE school_id IS NOT NULL "
+    "AND semester_id IS NOT NULL AND student_id IS NOT NULL AND method_id IS NOT NULL), "
+    "gone AS (SELECT DISTINCT CAST(student_id AS VARCHAR) AS student_id FROM student_updates WHERE op = 'delete') "
+    "SELECT * FROM cells WHERE row_key NOT IN (SELECT row_key FROM owners JOIN gone USING (student_id))"
+)
+
+SEED_MISSING_RATE_CELLS_SQL = (
+    "WITH l AS (" + ANSWER_RATE_LOOKUP_SQL + ") SELECT row_key, NOT \"exists\" AS applied FROM l"
+)

@@ -103,3 +103,18 @@ def predict_basket_methods(spark: SparkSession, root: str) -> DataFrame:
     rules = M.association_rules(mined, MIN_CONFIDENCE)
     baskets = question_baskets(spark, root).select("topic_id", F.array_sort("items").alias("items"))
     return M.predict_basket_items(rules, baskets).select("topic_id", "items", "prediction")
+
+
+METHOD_FREQUENCIES_SQL = """
+WITH raw AS (
+  SELECT row_number() OVER () AS b, regexp_replace(method_ids, ',+$', '') AS s FROM question_methods
+  WHERE method_ids IS NOT NULL),
+tok AS (SELECT b, trim(t) AS t FROM raw, unnest(string_split(s, ',')) AS u(t) WHERE s <> ''),
+ok AS (SELECT b FROM tok GROUP BY b
+       HAVING bool_and(regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS INTEGER) IS NOT NULL)
+          AND count(*) = count(DISTINCT TRY_CAST(t AS INTEGER))),
+items AS (SELECT DISTINCT tok.b, CAST(t AS INTEGER) AS method_id FROM tok JOIN ok USING (b)),
+n AS (SELECT count(*) AS n FROM ok)
+SELECT method_id, count(*) AS freq FROM items GROUP BY method_id
+HAVING count(*) >= ceil(0.0001 * (SELECT n FROM n))
+"""

@@ -141,3 +141,9 @@ def payment_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.when(ok, F.col("order_code"))).alias("n_orders"),
         F.sum(F.when(ok, F.col("fee"))).cast("decimal(38,6)").alias("fee_total"),
     )
+
+
+PAYMENT_RAW_ARCHIVE_SQL = """
+SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset, msg_key, value, msg_timestamp
+FROM payment_messages
+"""

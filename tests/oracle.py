@@ -36,7 +36,8 @@ def norm(v):
     if isinstance(v, (int, float)):
         return ("num", float(v))
     if isinstance(v, dict):
-        return ("map", tuple(sorted((norm(k), norm(x)) for k, x in v.items())))
+        # DuckDB returns structs as dicts in field order; compare them like Spark rows
+        return ("seq", tuple(norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("seq", tuple(norm(x) for x in v))
     if hasattr(v, "asDict"):
