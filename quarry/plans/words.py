@@ -58,6 +58,20 @@ def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+TOKENIZE_LINES_SQL = """
+WITH l AS (SELECT line_id, lower(value) AS v FROM word_lines),
+s AS (SELECT line_id, v, regexp_replace(v, '[ \\t\\n\\x0B\\f\\r]+$', '') AS r FROM l)
+SELECT line_id,
+       CASE WHEN v = '' THEN [''] WHEN r = '' THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(r, '[ \\t\\n\\x0B\\f\\r]') END AS ws_tokens,
+       CAST(len(CASE WHEN v = '' THEN [''] WHEN r = '' THEN []::VARCHAR[]
+            ELSE regexp_split_to_array(r, '[ \\t\\n\\x0B\\f\\r]') END) AS INTEGER) AS ws_count,
+       regexp_extract_all(v, '[A-Za-z0-9_]+') AS word_tokens,
+       CAST(len(regexp_extract_all(v, '[A-Za-z0-9_]+')) AS INTEGER) AS word_count
+FROM s
+"""
+
+
 def lines_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Write each line's value into the folder of its UTC arrival day, then read the folders back."""
     lines = read_table(spark, root, "word_lines")
