@@ -143,6 +143,23 @@ def payment_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def payment_refunds_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, ok payments split into charges (fee >= 0) and refunds (fee < 0): counts and totals.
+
+    Messages are parsed and de-duplicated as in the other payment jobs; a
+    total is null when its side has no payment.
+    """
+    msgs = read_table(spark, root, "payment_messages").dropDuplicates(P.MESSAGE_KEY)
+    ok = parse_payments(msgs).where(F.col("status") == "ok").withColumn("day", utc_date("msg_timestamp"))
+    refund = F.col("fee") < 0
+    return ok.groupBy("day").agg(
+        F.count_if(~refund).alias("n_charges"),
+        F.sum(F.when(~refund, F.col("fee"))).cast("decimal(38,6)").alias("charge_total"),
+        F.count_if(refund).alias("n_refunds"),
+        F.sum(F.when(refund, F.col("fee"))).cast("decimal(38,6)").alias("refund_total"),
+    )
+
+
 PAYMENT_RAW_ARCHIVE_SQL = """
 SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset, msg_key, value, msg_timestamp
 FROM payment_messages

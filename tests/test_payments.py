@@ -130,3 +130,21 @@ def test_daily_summary(spark, odd, messages):
         assert (r.n_messages, r.n_ok, r.n_quarantined) == (len(ms), len(ok), len(ms) - len(ok))
         assert r.n_orders == len({m["parsed"][0] for m in ok})
         assert r.fee_total == (sum(m["parsed"][1] for m in ok) if ok else None)
+
+
+def test_refunds_by_day(spark, odd, messages):
+    days = defaultdict(lambda: [0, Decimal(0), 0, Decimal(0)])
+    for m in messages:
+        if not m["parsed"]:
+            continue
+        d = days[dt.datetime.fromtimestamp(_epoch(m["msg_timestamp"]), dt.timezone.utc).date()]
+        fee = m["parsed"][1]
+        if fee < 0:
+            d[2] += 1
+            d[3] += fee
+        else:
+            d[0] += 1
+            d[1] += fee
+    got = {r.day: [r.n_charges, r.charge_total, r.n_refunds, r.refund_total] for r in payments.payment_refunds_by_day(spark, odd).collect()}
+    exp = {k: [v[0], v[1] if v[0] else None, v[2], v[3] if v[2] else None] for k, v in days.items()}
+    assert got == exp
