@@ -8,8 +8,6 @@ word ''.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
