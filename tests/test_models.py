@@ -115,3 +115,45 @@ def test_als_and_recs(spark, sf0001):
     ids = sorted(u.user_id for u in users)
     assert all(s.user_id in ids[:3] or s.user_id < ids[0] for s in sub) and len(sub) <= 3
     assert len(ratings.recommend_for_movie_subset(spark, sf0001).collect()) <= 3
+
+
+def test_als_scores_are_factor_dot_products(spark, sf0001):
+    model = ratings.rating_model(spark, sf0001)
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    recs = ratings.recommend_movies_for_users(spark, sf0001).collect()
+    for r in recs[:20]:
+        for e in r.recommendations:
+            assert math.isclose(e.rating, float(users[r.user_id] @ items[e.movie_id]), rel_tol=1e-4, abs_tol=1e-4)
+        others = sorted((float(users[r.user_id] @ v) for v in items.values()), reverse=True)
+        assert math.isclose(r.recommendations[-1].rating, others[len(r.recommendations) - 1], rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_reloaded_pipeline_predicts_the_same(spark):
+    import tempfile
+
+    from quarry.operators import learning as L
+
+    # made-up short texts with a clear quality signal
+    rows = [(i, ("good clear text " * (1 + i % 3)) if i % 2 else ("spam spam buy now " * (1 + i % 3)), float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "id long, text string, label double")
+    model = L.text_classifier(df, "text", "label", num_features=64, max_iter=20, reg=0.01)
+    direct = {r.id: (r.prediction, tuple(r.probability)) for r in model.transform(df).collect()}
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    reloaded = {r.id: (r.prediction, tuple(r.probability)) for r in L.score_saved_model(model, path, df).collect()}
+    assert direct == reloaded
+    assert all(abs(sum(p) - 1) < 1e-9 for _, p in direct.values())
+    assert all(pred == float(i % 2) for i, (pred, _) in direct.items())
+
+
+def test_naive_bayes_learns_separable_fixture(spark):
+    from quarry.operators import intent as I
+
+    # made-up abstracted questions: two intents with disjoint words, one question left unlabelled
+    rows = [(i, "nm 评分 多少" if i % 2 == 0 else "nnt 生日 哪天", float(i % 2)) for i in range(1, 21)]
+    rows.append((99, "nm 评分", None))
+    df = spark.createDataFrame(rows, "question_id long, abstract string, label double")
+    vocab = I.vocabulary(df)
+    model = I.train_intent(df, vocab, df.where("label IS NOT NULL"))
+    got = {r.question_id: r.predicted for r in I.predict_intent(model, df).collect()}
+    assert all(got[i] == float(i % 2) for i in range(1, 21)) and got[99] == 0.0
