@@ -21,6 +21,8 @@ HOT_GROUP_ROWS = 20_000
 
 # Largest dictionary (rows) that bounded_broadcast will ship to every executor.
 MAX_BROADCAST_ROWS = 2_000_000
+# Plans whose optimizer size estimate is at most this many bytes are broadcast without a count.
+MAX_BROADCAST_ESTIMATE = 32 * 1024 * 1024
 
 
 def _cols(cols: Sequence[str | Column] | str | Column) -> list[Column]:
@@ -29,12 +31,23 @@ def _cols(cols: Sequence[str | Column] | str | Column) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_estimate: int = MAX_BROADCAST_ESTIMATE
+) -> DataFrame:
+    """Mark ``df`` for broadcast only when its size is known to be small.
 
-    Beyond the bound the frame is returned unmarked, so the join falls back to
-    a shuffled (sort-merge) join and adaptive execution handles skew.
+    The optimizer's size estimate is tried first (file sizes for scans, an
+    unknown size for checkpointed data); when it is above ``max_estimate``
+    the rows are counted, up to ``max_rows + 1``.  Beyond the bound the frame
+    is returned unmarked, so the join falls back to a shuffled join and
+    adaptive execution handles skew.
     """
+    try:
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # no estimate available: count instead
+        estimate = max_estimate + 1
+    if estimate <= max_estimate:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

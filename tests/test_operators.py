@@ -215,3 +215,11 @@ def test_cell_store_deltas_markers_and_compaction(spark):
     version = C.compact_cells(spark, path)
     assert state() == [("r1", "1"), ("r2", "back"), ("r3", "3")]
     assert S.snapshot_as_of(spark, path, version=version).count() == 3
+
+
+def test_bounded_broadcast_checks_size(spark):
+    small = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert "broadcast" in R.bounded_broadcast(small)._jdf.queryExecution().logical().toString().lower()
+    big = spark.range(0, 50).checkpoint() if spark.sparkContext.getCheckpointDir() else spark.range(0, 50)
+    kept = R.bounded_broadcast(big, max_rows=10, max_estimate=0)
+    assert "broadcast" not in kept._jdf.queryExecution().logical().toString().lower()
