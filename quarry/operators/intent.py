@@ -27,6 +27,7 @@ SLOTS = ["nm", "nnt", "nnr", "x", "ng"]
 _TAG_RANK = {"nm": 0, "nr": 1, "ng": 2}
 _WHITE = "^\\p{IsWhite_Space}$"
 _NUMBER = "^[0-9]+(\\.[0-9]+)?"
+_NUM_WINDOW = 1024
 
 TERM_TYPE = "array<struct<word:string,tag:string>>"
 
@@ -76,8 +77,11 @@ def tag_terms(questions: DataFrame, lexicon: DataFrame, id_col: str = "question_
     def step(acc: Column, p: Column) -> Column:
         c = F.element_at("__c", p + 1)
         hit = F.element_at("__m", p)
-        rest = F.substring(F.col(text), p + 1, 1 << 30)
-        num = F.regexp_extract(rest, _NUMBER, 0)
+        # the number starting here, looked for only at a digit and in a bounded window; a run
+        # that fills the window is re-read from the whole rest of the text
+        window = F.regexp_extract(F.substring(F.col(text), p + 1, _NUM_WINDOW), _NUMBER, 0)
+        whole = F.regexp_extract(F.substring(F.col(text), p + 1, 1 << 30), _NUMBER, 0)
+        num = F.when(c.rlike("^[0-9]$"), F.when(F.length(window) < _NUM_WINDOW - 1, window).otherwise(whole)).otherwise(F.lit(""))
         length = (
             F.when(c.rlike(_WHITE), F.lit(1))
             .when(hit.isNotNull(), hit["len"])

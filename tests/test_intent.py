@@ -148,3 +148,22 @@ def test_fill(spark, sf001, truth):
         slots = ab[r["question_id"]][1]
         exp = None if t is None else [slots[x] if x in slots and slots[x] is not None else x for x in t]
         assert got[r["question_id"]] == exp
+
+
+def test_tagging_long_numbers_and_spaces(spark):
+    # made-up lexicon and questions: a long number across the scan window, spaces, overlaps
+    lexicon = spark.createDataFrame(
+        [("功夫", "nm", 5), ("功夫熊猫", "nm", 3), ("成龙", "nr", 9), ("成龙", "ng", 1), ("喜剧", "ng", 2), ("张三", "nrf", 1)],
+        "term string, tag string, frequency int",
+    )
+    texts = {
+        1: "功夫熊猫的评分是8.5吗？",
+        2: "成龙　和 张三演过喜剧",
+        3: "9" * 2000 + ".25分",
+        4: "1" * 1021 + ".7x",
+        5: "   ",
+    }
+    q = spark.createDataFrame(list(texts.items()), "question_id long, text string")
+    got = {r.question_id: [(t.word, t.tag) for t in r.terms] for r in I.tag_terms(q, lexicon).collect()}
+    lex = {"功夫": "nm", "功夫熊猫": "nm", "成龙": "nr", "喜剧": "ng", "张三": "nr"}
+    assert got == {k: segment(v, lex, 4) for k, v in texts.items()}
