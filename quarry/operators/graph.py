@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import pairs_within_groups
-from quarry.session import shared_root
+from quarry.session import materialize
 
 
 def scan_edge_list(spark: SparkSession, path: str, canonical: bool = True) -> DataFrame:
@@ -62,7 +62,6 @@ def triangle_count(edges: DataFrame, src: str = "src", dst: str = "dst", id_col:
     edges, so each triangle is found once, at its lowest-ranked corner.  The
     oriented edges are checkpointed once and read by all three joins.
     """
-    shared_root(edges.sparkSession)
     und = simple_undirected(edges, src, dst)
     deg = und.select(F.col("u").alias("x")).union(und.select(F.col("v").alias("x"))).groupBy("x").agg(
         F.count(F.lit(1)).alias("d")
@@ -75,7 +74,8 @@ def triangle_count(edges: DataFrame, src: str = "src", dst: str = "dst", id_col:
         F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("a"),
         F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("b"),
         F.when(u_first, F.col("dv")).otherwise(F.col("du")).alias("db"),
-    ).checkpoint(eager=True)
+    )
+    oriented = materialize(oriented)
     e1 = oriented.select("a", F.col("b").alias("b1"), F.col("db").alias("d1"))
     e2 = oriented.select("a", F.col("b").alias("b2"), F.col("db").alias("d2"))
     wedges = e1.join(e2, "a").where(F.struct("d1", "b1") < F.struct("d2", "b2"))
@@ -112,8 +112,7 @@ def common_friends(friends: DataFrame, person: str = "person", friend: str = "fr
     The friendship table is checkpointed once, since list sizes and both
     sides of the pair join read it.
     """
-    shared_root(friends.sparkSession)
-    lists = friends.select(F.col(person).alias("x"), F.col(friend).alias("m")).checkpoint(eager=True)
+    lists = materialize(friends.select(F.col(person).alias("x"), F.col(friend).alias("m")))
     pairs = pairs_within_groups(lists, "x", "m")
     grouped = pairs.groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b")).agg(
         F.sort_array(F.collect_list("x")).alias("common_friends")

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import shared_root
+from quarry.session import materialize
 
 # Rows per salt bucket in pairs_within_groups: a group larger than this is
 # split over ceil(size / HOT_GROUP_ROWS) tasks.
@@ -66,7 +66,6 @@ def assign_row_ids(
     in its own partition; only one row per partition reaches the driver.
     ``order_by`` must be a total order for the ids to be deterministic.
     """
-    shared_root(df.sparkSession)
     keys = _cols(order_by)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -74,8 +73,8 @@ def assign_row_ids(
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged)
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
     offsets = sizes.withColumn(
         "__off",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import intent as I
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,11 @@ def _abstracted(spark: SparkSession, root: str) -> DataFrame:
     return I.abstract_terms(I.tag_terms(questions, lexicon))
 
 
+def _abstracted_once(spark: SparkSession, root: str) -> DataFrame:
+    """Abstracted questions written once to the checkpoint folder, for jobs that read them twice."""
+    return materialize(_abstracted(spark, root))
+
+
 def tag_question_entities(spark: SparkSession, root: str) -> DataFrame:
     """Terms of every question with their tag: nm title, nr person, ng genre, x number, or null."""
     questions = read_table(spark, root, "film_questions").select("question_id", "text")
@@ -37,13 +43,13 @@ def abstract_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def question_vocabulary_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Binary bag of words of each question over the labelled questions' vocabulary."""
-    a = _abstracted(spark, root)
+    a = _abstracted_once(spark, root)
     return I.vocabulary_indices(a, I.vocabulary(a))
 
 
 def intent_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of naive Bayes trained on labelled questions with id % 5 != 0, tested on the rest."""
-    a = _abstracted(spark, root).persist()
+    a = _abstracted_once(spark, root)
     labelled = a.where(F.col("label").isNotNull())
     held_out = F.col("question_id") % 5 == 0
     model = I.train_intent(a, I.vocabulary(a), labelled.where(~held_out))
@@ -59,7 +65,7 @@ def classify_questions(spark: SparkSession, root: str, templates: DataFrame) ->
 
     ``templates`` has ``label`` and ``template`` (array of tokens).
     """
-    a = _abstracted(spark, root).persist()
+    a = _abstracted_once(spark, root)
     labelled = a.where(F.col("label").isNotNull())
     model = I.train_intent(a, I.vocabulary(a), labelled)
     scored = I.predict_intent(model, a.where(F.col("label").isNull()), "predicted")

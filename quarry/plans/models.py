@@ -46,8 +46,11 @@ def kmeans_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def label_silhouette(spark: SparkSession, root: str) -> DataFrame:
     """Mean silhouette of the stored labels as clusters, under squared Euclidean distance."""
     data = _vectors(spark, root, labelled=True).select("label", "features").persist()
-    n = data.count()
-    s = L.silhouette(data, "label") if n else None
+    try:
+        n = data.count()
+        s = L.silhouette(data, "label") if n else None
+    finally:
+        data.unpersist()
     return spark.createDataFrame([(s, n)], "silhouette double, n_vectors bigint")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators import learning as L
-from quarry.session import run_dir, shared_root, stable_dir
+from quarry.session import materialize, run_dir, stable_dir
 from quarry.sources.tables import read_table, sink_json, table_path
 
 SEED = 42
@@ -30,9 +30,8 @@ def rating_train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, root: str) -> DataFrame:
-    shared_root(spark)
     rated = read_table(spark, root, "movie_ratings").where(F.col("rating").isNotNull())
-    return L.split_part(rated, TEST_FRACTION, SEED).checkpoint(eager=True)
+    return materialize(L.split_part(rated, TEST_FRACTION, SEED))
 
 
 def _store_key(spark: SparkSession, root: str) -> str:

@@ -82,3 +82,14 @@ def cluster_settings(
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.parquet.filterPushdown": "true",
     }
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a frame reading it back.
+
+    An eager checkpoint computes the rows once while writing them; the cut
+    lineage means a lost executor re-reads files instead of recomputing the
+    upstream stages, and later jobs never repeat the work.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
