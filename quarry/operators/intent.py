@@ -70,9 +70,11 @@ def tag_terms(questions: DataFrame, lexicon: DataFrame, id_col: str = "question_
     best = cands.groupBy(id_col, "pos").agg(F.max(F.col("len") * 4 + F.col("rank")).alias("__lr"))
     entry = F.struct((F.col("__lr") / 4).cast("int").alias("len"), _tag_of(F.col("__lr") % 4).alias("tag"))
     matches = best.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("pos", entry))).alias("__m"))
-    q = questions.join(matches, id_col, "left").withColumn(
-        "__m", F.coalesce("__m", F.create_map().cast("map<int,struct<len:int,tag:string>>"))
-    ).withColumn("__c", F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0))
+    # the characters are split before the join, so the join keeps the split from being
+    # inlined into every reference inside the walk below
+    q = questions.withColumn("__c", F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).join(
+        matches, id_col, "left"
+    ).withColumn("__m", F.coalesce("__m", F.create_map().cast("map<int,struct<len:int,tag:string>>")))
 
     def step(acc: Column, p: Column) -> Column:
         c = F.element_at("__c", p + 1)
