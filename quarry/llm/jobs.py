@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.batches import stored
 from quarry.llm.contamination import find_contamination
 from quarry.llm.mixing import mix_sources, word_count
+from quarry.llm.quality import judge_documents
+from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards
-from quarry.llm.batches import stored
 from quarry.llm.simhash import near_duplicates
 from quarry.sources.tables import read_table
 
 SHARDS = 40
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repeat counts of each document, and whether the quality rules keep it."""
+    judged = judge_documents(read_table(spark, root, "documents"))
+    return judged.select(
+        "row.doc_id",
+        *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"],
+    )
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of all sources by weights 5, 2 and 1 takes."""
     documents = read_table(spark, root, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
@@ -37,6 +48,12 @@ def shard_layout(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 13-word passages that an earlier document holds."""
+    left = remove_repeats(read_table(spark, root, "documents"), ["doc_id"])
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     found = near_duplicates(read_table(spark, root, "documents"))
