@@ -12,6 +12,7 @@ from quarry.llm.quality import judge_documents
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards
 from quarry.llm.simhash import near_duplicates
+from quarry.llm.toxicity import held_out, score_documents, train_on_labels
 from quarry.sources.tables import read_table
 
 SHARDS = 40
@@ -54,6 +55,16 @@ def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, by a model trained on the labelled documents that are not held out."""
+    documents = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    scored = score_documents(documents, train_on_labels(documents, labels), ["doc_id"])
+    return scored.select(
+        "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
     found = near_duplicates(read_table(spark, root, "documents"))

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -19,3 +21,8 @@ def documents(spark: SparkSession):
 def stored_documents(spark, sf001):
     """All rows of a stored documents table, for comparison with plain Python versions."""
     return [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
