@@ -12,6 +12,7 @@ from quarry.llm.quality import judge_documents
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards
 from quarry.llm.simhash import near_duplicates
+from quarry.llm.site_style import extract_main_text
 from quarry.llm.toxicity import held_out, score_documents, train_on_labels
 from quarry.sources.tables import read_table
 
@@ -55,6 +56,12 @@ def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page, without what surrounds the article."""
+    texts = extract_main_text(read_table(spark, root, "pages"), ["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How toxic each document is, by a model trained on the labelled documents that are not held out."""
     documents = read_table(spark, root, "documents")

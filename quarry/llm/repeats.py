@@ -136,11 +136,12 @@ def _compare(rows: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64),) * 4]
     doc, mark, start, count = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((start, mark, doc))
-    doc, mark, start, count = (x[order] for x in (doc, mark, start, count))
-    edge = np.flatnonzero(np.r_[True, (np.diff(doc) != 0) | (np.diff(mark) != 0)]) if len(doc) else doc
-    spans = np.stack([start, count], axis=1).astype(np.int32).ravel()
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[edge * 2, len(spans)], pa.int32()), pa.array(spans))
-    return pa.table({"doc": doc[edge].astype(np.int64), "mark": mark[edge].astype(np.int32), "spans": lists})
+    doc, mark, start, count = (x[order].astype(np.int64) for x in (doc, mark, start, count))
+    ends = start + count
+    first = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (mark[1:] != mark[:-1]) | (start[1:] != ends[:-1])][: len(doc)])
+    last = np.r_[first[1:], len(doc)][: len(first)] - 1
+    columns = (doc[first], mark[first].astype(np.int32), start[first].astype(np.int32), ends[last].astype(np.int32))
+    return pa.table(dict(zip(("doc", "mark", "start", "end"), columns)))
 
 
 def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
@@ -148,8 +149,8 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     A document is earlier if its key is smaller; rows with equal keys are not compared with each
     other, and rows without a key neither lose passages nor make others lose them.  ``mark`` is a
-    hash of the text that tells rows with equal keys apart.  ``spans`` lists pairs of a first window
-    and a number of windows, in no order.
+    hash of the text that tells rows with equal keys apart.  ``spans`` lists the first window of each
+    run and the first one after it, in no order.
     """
     spark = documents.sparkSession
     # more parts only make each of them smaller; the result is the same
@@ -158,8 +159,8 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
         F.col(key).cast("long").alias("doc"), F.hash(text).alias("mark"), F.col(text).alias("text")
     )
     packed = rows.mapInArrow(_pack(window, parts), _SCHEMA)
-    found = packed.groupBy("part").applyInArrow(_compare, "doc long, mark int, spans array<int>")
-    return found.groupBy("doc", "mark").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    found = packed.groupBy("part").applyInArrow(_compare, "doc long, mark int, start int, end int")
+    return found.groupBy("doc", "mark").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
 
 
 def remove_repeats(
@@ -191,10 +192,10 @@ def remove_repeats(
                 words = t.split()
                 n_words.append(len(words))
                 if spans[i].is_valid:
-                    start, count = np.array(spans[i].values).reshape(-1, 2).T.astype(np.int64)
+                    start, end = np.array(spans[i].values).reshape(-1, 2).T.astype(np.int64)
                     steps = np.zeros(len(words) + 1, np.int64)
                     np.add.at(steps, start, 1)
-                    np.add.at(steps, start + count + window - 1, -1)
+                    np.add.at(steps, end + window - 1, -1)
                     words = [w for w, gone in zip(words, np.cumsum(steps) > 0) if not gone]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(b" ".join(words))

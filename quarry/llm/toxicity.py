@@ -144,7 +144,8 @@ def _subsequence_weights(toxic: list[bytes], clean: list[bytes]) -> np.ndarray:
     for j, word in enumerate(landmarks):
         for weight, codes in _subsequences(_classes(word)):
             for code in codes.tolist():
-                counts[code][j] += weight
+                if sum(code >> shift & 31 > 0 for shift in (0, 5, 10, 15)) > 2:  # else mostly gaps between words
+                    counts[code][j] += weight
     row, table = np.zeros(1 << 20, np.int32), np.zeros((len(counts) + 1, len(landmarks)), np.float32)
     for i, (code, found) in enumerate(counts.items(), 1):
         row[code] = i
