@@ -13,6 +13,7 @@ from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.site_style import extract_main_text
+from quarry.llm.surrogates import replace_personal_data
 from quarry.llm.toxicity import held_out, score_documents, train_on_labels
 from quarry.sources.tables import read_table
 
@@ -56,6 +57,15 @@ def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def texts_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data and secrets.
+
+    The key comes from the setting ``quarry.surrogateKey``; set it to a secret of your own.
+    """
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return replace_personal_data(documents, spark.conf.get("quarry.surrogateKey", "quarry"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each web page, without what surrounds the article."""
     texts = extract_main_text(read_table(spark, root, "pages"), ["page_id", "url"])
