@@ -22,7 +22,7 @@ def payment_fields(value: str | Column, fee_type: str = FEE_TYPE) -> Column:
     """Struct ``(order_code, fee, send_time, ok)`` parsed from a payment message value.
 
     ``fee`` is rounded half up to the scale of ``fee_type``; a fee too large
-    for it is a parse failure.  ``send_time`` reads ``sendTime`` as epoch
+    for it is a parse failure, and so is a time out of range.  ``send_time`` reads ``sendTime`` as epoch
     milliseconds.  For a message that is not ok the three fields are null.
     """
     raw = F.col(value) if isinstance(value, str) else value
@@ -44,18 +44,27 @@ def payment_fields(value: str | Column, fee_type: str = FEE_TYPE) -> Column:
     send_is_int = send_t.isin(*_INT_TYPES) | ((send_t == "STRING") & send_text.rlike("^[+-]?[0-9]+$"))
     send_ms = F.when(send_is_int, send_text.try_cast("bigint"))
 
+    # the parser stops at the end of the first value, so a whole value must also fit inside others
+    whole = (
+        F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}"))).isNotNull()
+        & (F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))), "$", "array<variant>")) == 1)
+    )
+    send_time = F.timestamp_micros(F.call_function("try_multiply", send_ms, F.lit(1000)))
+
     ok = (
         root_type.startswith("OBJECT")
+        & whole
         & (code_t == "STRING")
         & fee_val.isNotNull()
-        & send_ms.isNotNull()
+        & send_time.isNotNull()
     )
     ok = F.coalesce(ok, F.lit(False))
     order_code = F.try_variant_get(code, "$", "string")
     return F.struct(
         F.when(ok, order_code).alias("order_code"),
         F.when(ok, fee_val).alias("fee"),
-        F.when(ok, F.timestamp_millis(send_ms)).alias("send_time"),
+        F.when(ok, send_time).alias("send_time"),
         F.when(ok, send_ms).alias("send_ms"),
         ok.alias("ok"),
     )

@@ -30,10 +30,10 @@ def cells_from_lines(df: DataFrame, col: str = "value", seq: str | Column | int
     """Cells from ``row,family,qualifier,value`` text lines; the value may hold commas."""
     parts = F.split(F.col(col), ",", 4)
     return df.select(
-        parts.getItem(0).alias("row_key"),
-        parts.getItem(1).alias("family"),
-        parts.getItem(2).alias("qualifier"),
-        parts.getItem(3).alias("value"),
+        F.get(parts, 0).alias("row_key"),
+        F.get(parts, 1).alias("family"),
+        F.get(parts, 2).alias("qualifier"),
+        F.get(parts, 3).alias("value"),
         (F.lit(seq) if isinstance(seq, int) else _col(seq)).cast("bigint").alias("seq"),
     )
 

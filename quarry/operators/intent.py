@@ -230,10 +230,10 @@ def load_intent_tables(spark, root: str) -> tuple[DataFrame, DataFrame, DataFram
         return F.split(F.col(c), ":", 2)
 
     vocab = spark.read.text(f"{root}/vocabulary.txt").select(
-        parts("value")[1].alias("token"), parts("value")[0].try_cast("int").alias("index")
+        F.get(parts("value"), 1).alias("token"), F.get(parts("value"), 0).try_cast("int").alias("index")
     )
     templates = spark.read.text(f"{root}/templates.txt").select(
-        parts("value")[0].try_cast("double").alias("label"), F.split(F.trim(parts("value")[1]), " +").alias("template")
+        F.get(parts("value"), 0).try_cast("double").alias("label"), F.split(F.trim(F.get(parts("value"), 1)), " +").alias("template")
     )
     examples = spark.read.text(f"{root}/examples").select(
         F.col("value").alias("text"),

@@ -84,7 +84,7 @@ def fit_with_overrides(estimator, df: DataFrame, *overrides: dict):
 def tree_pipeline(train: DataFrame, classifier, label: str = "label", features: str = "features") -> PipelineModel:
     """Index labels (on training rows) and features, fit ``classifier``, decode predictions."""
     labels = StringIndexer(inputCol=label, outputCol="__label_idx", handleInvalid="keep").fit(train)
-    feats = VectorIndexer(inputCol=features, outputCol="__feat_idx", maxCategories=4)
+    feats = VectorIndexer(inputCol=features, outputCol="__feat_idx", maxCategories=4, handleInvalid="keep")
     clf = classifier.setLabelCol("__label_idx").setFeaturesCol("__feat_idx").setPredictionCol("__pred_idx")
     back = IndexToString(inputCol="__pred_idx", outputCol="predicted_text", labels=labels.labels)
     return Pipeline(stages=[labels, feats, clf, back]).fit(train)

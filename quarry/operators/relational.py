@@ -215,14 +215,6 @@ def filter_array_size(df: DataFrame, col: str, min_size: int | None = None, max_
     return df.where(cond)
 
 
-def to_json_array(col: str | Column, order_by: Sequence[str] = ()) -> Column:
-    """A list of structs serialised as one JSON array string, optionally sorted first."""
-    c = F.col(col) if isinstance(col, str) else col
-    if order_by:
-        c = F.array_sort(c)
-    return F.to_json(c)
-
-
 def map_records(df: DataFrame, fn, schema) -> DataFrame:
     """Apply an opaque per-record function in Arrow batches.
 

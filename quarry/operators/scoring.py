@@ -74,6 +74,10 @@ def score_regression(df: DataFrame, model: RegressionTable, positive: str = "1",
     z = F.lit(model.intercept)
     for name, w in model.coefficients.items():
         z = z + F.lit(w) * F.col(name).cast("double")
+    if model.target_category == negative:  # the coefficients describe the other class
+        z = -z
+    elif model.target_category not in (None, positive):
+        raise ValueError(f"the model describes class {model.target_category}")
     p1 = F.when(valid, F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
     return df.withColumn("probability_1", p1).withColumn("probability_0", F.lit(1.0) - F.col("probability_1")).withColumn(
         "predicted_class", F.when(F.col("probability_1").isNull(), F.lit(None)).when(F.col("probability_1") > 0.5, positive).otherwise(negative)
@@ -116,8 +120,10 @@ def _predicate(el) -> Column:
     raise ValueError(f"unsupported predicate {kind}")
 
 
-def _node_expr(node) -> tuple[Column, Column]:
-    """(score, confidence) of the leaf reached from ``node``."""
+def _node_expr(node, keep_last: bool) -> tuple[Column, Column]:
+    """(score, confidence) of the leaf reached from ``node``.
+
+    Where no child applies there is no prediction, or with ``keep_last`` the node's own."""
     kids = _children(node, "Node")
     dist = _children(node, "ScoreDistribution")
     score = node.get("score")
@@ -135,10 +141,10 @@ def _node_expr(node) -> tuple[Column, Column]:
         if len(preds) != 1:
             raise ValueError("each tree node needs one predicate")
         p = _predicate(preds[0])
-        ks, kc = _node_expr(k)
+        ks, kc = _node_expr(k, keep_last)
         s_expr = F.when(p, ks) if s_expr is None else s_expr.when(p, ks)
         c_expr = F.when(p, kc) if c_expr is None else c_expr.when(p, kc)
-    return s_expr.otherwise(own_score), c_expr.otherwise(own_conf)
+    return (s_expr.otherwise(own_score), c_expr.otherwise(own_conf)) if keep_last else (s_expr, c_expr)
 
 
 def parse_pmml_tree(text: str):
@@ -150,11 +156,14 @@ def parse_pmml_tree(text: str):
     nodes = _children(models[0], "Node")
     if len(nodes) != 1:
         raise ValueError("a tree model has one root node")
+    if models[0].get("missingValueStrategy", "none") != "none":
+        raise ValueError("only models without a strategy for missing values are supported")
+    nodes[0].set("keepLast", str(models[0].get("noTrueChildStrategy") == "returnLastPrediction"))
     return nodes[0]
 
 
 def score_tree(df: DataFrame, root_node) -> DataFrame:
     """Add ``predicted`` (the leaf score as text) and ``confidence`` (its share of the leaf's
     records, when the model gives a distribution)."""
-    s, c = _node_expr(root_node)
+    s, c = _node_expr(root_node, root_node.get("keepLast") == "True")
     return df.withColumn("predicted", s).withColumn("confidence", c)

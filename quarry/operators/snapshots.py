@@ -15,9 +15,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.files import path_exists
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -78,9 +80,17 @@ def snapshot_create(df: DataFrame, path: str, as_of: _dt.datetime | None = None)
     spark = df.sparkSession
     if _versions(spark, path):
         raise FileExistsError(f"versioned table already exists at {path}")
-    df.write.mode("errorifexists").parquet(_version_path(path, 0))
-    write_marker(spark, f"{path.rstrip('/')}/_as_of/0", _stamp(as_of))
-    return 0
+    return _write_version(df, path, 0, as_of)
+
+
+def _write_version(df: DataFrame, path: str, version: int, as_of: _dt.datetime | None) -> int:
+    """Write to the first free number from ``version`` on; a write that died may have left a folder there."""
+    while path_exists(df.sparkSession, _version_path(path, version)):
+        version += 1
+    # the time is written first, so every complete version has one
+    write_marker(df.sparkSession, f"{path.rstrip('/')}/_as_of/{version}", _stamp(as_of))
+    df.write.mode("errorifexists").parquet(_version_path(path, version))
+    return version
 
 
 def snapshot_overwrite(df: DataFrame, path: str, as_of: _dt.datetime | None = None) -> int:
@@ -93,10 +103,7 @@ def snapshot_overwrite(df: DataFrame, path: str, as_of: _dt.datetime | None = No
     versions = _versions(spark, path)
     if not versions:
         return snapshot_create(df, path, as_of)
-    nxt = versions[-1] + 1
-    df.write.mode("errorifexists").parquet(_version_path(path, nxt))
-    write_marker(spark, f"{path.rstrip('/')}/_as_of/{nxt}", _stamp(as_of))
-    return nxt
+    return _write_version(df, path, versions[-1] + 1, as_of)
 
 
 def snapshot_read(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +124,8 @@ def snapshot_as_of(
         if timestamp is None:
             raise ValueError("give a version or a timestamp")
         limit = _stamp(timestamp)
-        eligible = [v for v in versions if (read_marker(spark, f"{path.rstrip('/')}/_as_of/{v}") or "") <= limit]
+        times = {v: read_marker(spark, f"{path.rstrip('/')}/_as_of/{v}") for v in versions}
+        eligible = [v for v, time in times.items() if time and time <= limit]
         if not eligible:
             raise FileNotFoundError(f"no version of {path} as of {limit}")
         version = eligible[-1]
@@ -160,12 +168,17 @@ def merge_upsert(
     columns missing from ``insert`` are null.  Presence flags, not
     ``coalesce``, decide which side a row comes from, so a null in the source
     overwrites a value.  Keys compare with ``=``, so a null key never matches.
-    Several source rows for one key are rejected by ``assert_unique_keys``.
+    Several source rows for one key stop the merge with an error.
     """
     update = dict(update or {c: F.col(f"src.{c}") for c in source.columns if c in target.columns})
     insert = dict(insert or {c: F.col(f"src.{c}") for c in source.columns if c in target.columns})
     t = target.withColumn("__in_t", F.lit(True)).alias("tgt")
-    s = source.withColumn("__in_s", F.lit(True)).alias("src")
+    same_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    repeated = F.raise_error(F.lit(f"several source rows for one key ({', '.join(keys)})")).cast("boolean")
+    s = source.withColumn("__in_s", F.when(has_key & (same_key > 1), repeated).otherwise(F.lit(True))).alias("src")
     cond = None
     for k in keys:
         c = F.col(f"tgt.{k}") == F.col(f"src.{k}")

@@ -57,7 +57,7 @@ def intent_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.count_if(F.col("predicted") == F.col("label")).alias("n_correct"),
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n_test"))
+    ).withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
 
 def classify_questions(spark: SparkSession, root: str, templates: DataFrame) -> DataFrame:

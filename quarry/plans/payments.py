@@ -22,7 +22,7 @@ from quarry.streaming import payments as P
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return io.table_stream(spark, table_path(root, "payment_messages"))
+    return io.table_stream(spark, table_path(spark, root, "payment_messages"))
 
 
 def payment_parse_quarantine(

@@ -35,7 +35,7 @@ def _split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _store_key(spark: SparkSession, root: str) -> str:
-    path = table_path(root, "movie_ratings")
+    path = table_path(spark, root, "movie_ratings")
     files = spark.read.parquet(path).inputFiles()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

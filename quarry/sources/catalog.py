@@ -12,14 +12,14 @@ def load_delimited_into_catalog(
     """Create catalog table ``table (key int, value string)`` if absent, append a text export, read it back.
 
     Each line is ``key<sep>value``; ``null_text`` stands for a null value and a
-    key that is not an integer becomes null.  Values keep spaces and Unicode.
+    key that is not an integer becomes null, as does the value of a line without the separator.  Values keep spaces and Unicode.
     Loading the same file twice appends its rows twice.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (key INT, value STRING) USING parquet LOCATION '{location}'")
     parts = F.split(F.col("value"), sep, 2)
     rows = spark.read.option("lineSep", "\n").text(path).select(
         F.trim(parts.getItem(0)).try_cast("int").alias("key"),
-        F.when(parts.getItem(1) == null_text, F.lit(None)).otherwise(parts.getItem(1)).alias("value"),
+        F.when(F.get(parts, 1) != null_text, F.get(parts, 1)).alias("value"),
     )
     rows.write.insertInto(table)
     return spark.table(table)

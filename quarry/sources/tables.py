@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.files import path_exists
 
-def table_path(root: str, name: str) -> str:
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: ``root/name.parquet`` if present, else ``root/name``."""
     candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    return candidate if path_exists(spark, candidate) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one Parquet table."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def scan_partition(spark: SparkSession, root: str, **partition) -> DataFrame:
@@ -68,9 +68,9 @@ def parse_labeled_points(df: DataFrame, col: str = "value") -> DataFrame:
     from pyspark.ml.functions import array_to_vector
 
     parts = F.split(F.col(col), ",", 2)
-    feats = F.transform(F.split(F.trim(parts.getItem(1)), " +"), lambda x: x.cast("double"))
+    feats = F.transform(F.split(F.trim(F.get(parts, 1)), " +"), lambda x: x.cast("double"))
     return df.select(
-        parts.getItem(0).cast("double").alias("label"), array_to_vector(feats).alias("features")
+        parts.getItem(0).try_cast("double").alias("label"), array_to_vector(feats).alias("features")
     )
 
 
