@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import stored
 from quarry.llm.contamination import find_contamination
 from quarry.llm.mixing import mix_sources, word_count
+from quarry.llm.near_lines import label_lines
 from quarry.llm.quality import judge_documents
 from quarry.llm.repeats import remove_repeats
 from quarry.llm.sharding import assign_shards
@@ -57,6 +58,11 @@ def passages_seen_before(spark: SparkSession, root: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of lines that differ in two characters at most, and which line of each group to keep."""
+    return label_lines(read_table(spark, root, "documents"))
+
+
 def texts_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data and secrets.
 
