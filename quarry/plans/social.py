@@ -151,3 +151,61 @@ e AS (SELECT DISTINCT student_id, school_id FROM u WHERE school_id IS NOT NULL)
 SELECT e.student_id, l.username, l.full_name, 'ENROLLED_IN' AS rel_type, e.school_id
 FROM e JOIN l ON e.student_id = l.student_id
 """
+
+
+ENROLMENT_GRAPH_NODES_SQL = """
+WITH ups AS (SELECT DISTINCT * FROM student_updates WHERE op = 'upsert'),
+edges AS (SELECT DISTINCT student_id, school_id FROM ups WHERE school_id IS NOT NULL),
+students AS (
+  SELECT student_id, arg_max_null(username, change_seq) AS username, arg_max_null(full_name, change_seq) AS full_name,
+         arg_max_null(changed_at, change_seq) AS changed_at FROM ups GROUP BY student_id),
+schools AS (
+  SELECT school_id, arg_max_null(changed_at, change_seq) AS changed_at FROM ups WHERE school_id IS NOT NULL GROUP BY school_id)
+SELECT 'Student' AS label, student_id::BIGINT AS node_key, username, full_name, changed_at,
+       (SELECT count(*) FROM edges e WHERE e.student_id = s.student_id) AS degree FROM students s
+UNION ALL
+SELECT 'School', school_id::BIGINT, NULL, NULL, changed_at,
+       (SELECT count(*) FROM edges e WHERE e.school_id = s.school_id) FROM schools s
+"""
+
+
+def enrolment_graph_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Student and school nodes of the enrolment graph, with their latest properties and number of edges."""
+    ups = read_table(spark, root, "student_updates").where("op = 'upsert'")
+    latest = F.max_by(F.struct("username", "full_name", "changed_at"), "change_seq")
+    edges = ups.where("school_id IS NOT NULL").select("student_id", "school_id").distinct()
+    nodes = []
+    for label, key in (("Student", "student_id"), ("School", "school_id")):
+        found = ups.where(F.col(key).isNotNull()).groupBy(key).agg(latest.alias("last"))
+        own = [F.col(f"last.{c}") if label == "Student" else F.lit(None).cast("string").alias(c) for c in ("username", "full_name")]
+        nodes.append(
+            found.join(edges.groupBy(key).agg(F.count(F.lit(1)).alias("degree")), key, "left").select(
+                F.lit(label).alias("label"),
+                F.col(key).cast("long").alias("node_key"),
+                *own,
+                "last.changed_at",
+                F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),
+            )
+        )
+    return nodes[0].unionByName(nodes[1])
+
+
+FOLLOW_GRAPH_DEGREE_SKEW_SQL = """
+WITH accounts AS (SELECT src_id AS id FROM follow_edges UNION SELECT dst_id FROM follow_edges),
+counts AS (
+  SELECT id AS account_id, count(DISTINCT src_id) AS followers
+  FROM accounts LEFT JOIN follow_edges ON dst_id = id AND src_id <> id GROUP BY id),
+middle AS (SELECT median(followers)::DOUBLE AS median_followers FROM counts)
+SELECT * FROM counts, middle WHERE followers > 5 * median_followers
+"""
+
+
+def follow_graph_degree_skew(spark: SparkSession, root: str, multiple: float = 5) -> DataFrame:
+    """Accounts with more followers than ``multiple`` times the median of all accounts."""
+    edges = read_table(spark, root, "follow_edges").select("src_id", "dst_id").distinct()
+    # every endpoint counts as an account; only followers other than the account itself add to it
+    ends = F.explode(F.array(F.struct(F.col("dst_id").alias("id"), (F.col("src_id") != F.col("dst_id")).cast("long").alias("n")),
+                             F.struct(F.col("src_id").alias("id"), F.lit(0).cast("long").alias("n"))))
+    counts = edges.select(ends.alias("e")).groupBy(F.col("e.id").alias("account_id")).agg(F.sum("e.n").alias("followers"))
+    median = counts.agg(F.percentile("followers", 0.5).alias("median_followers"))
+    return counts.join(F.broadcast(median), F.col("followers") > multiple * F.col("median_followers"))
