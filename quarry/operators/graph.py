@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import pairs_within_groups
@@ -159,3 +159,65 @@ def typed_edges(rows: DataFrame, rel_type: str, source: str, target: str, props:
         .distinct()
         .withColumn("rel_type", F.lit(rel_type))
     )
+
+
+def simple_directed(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Directed simple edges ``(src, dst)``: no loops, each pair once."""
+    return edges.where(F.col(src) != F.col(dst)).select(F.col(src).alias("src"), F.col(dst).alias("dst")).distinct()
+
+
+def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Per account ``src`` the ``k`` accounts it doesn't follow that most accounts it follows do.
+
+    ``edges`` are simple and directed.  Paths of two edges are counted before the shuffle to the
+    account, and the followed ones drop out after counting.
+    """
+    via = edges.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id"))
+    counted = (
+        edges.withColumnRenamed("dst", "via")
+        .join(via, "via")
+        .where(F.col("src") != F.col("candidate_id"))
+        .groupBy("src", "candidate_id")
+        .agg(F.count(F.lit(1)).alias("n_via"))
+    )
+    new = counted.join(edges.withColumnRenamed("dst", "candidate_id"), ["src", "candidate_id"], "left_anti")
+    best = Window.partitionBy("src").orderBy(F.desc("n_via"), "candidate_id")
+    ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    listed = F.array_sort(F.collect_list(F.struct("rank", "candidate_id", "n_via")))
+    return ranked.groupBy("src").agg(listed.alias("listed")).select(
+        "src", F.transform("listed", lambda c: F.struct(c.candidate_id.alias("candidate_id"), c.n_via.alias("n_via"))).alias("suggestions")
+    )
+
+
+def influence_ranks(
+    edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, max_rounds: int = 100
+) -> DataFrame:
+    """PageRank of every vertex ``id``, scaled so that the ranks add up to the number of vertices.
+
+    ``edges`` are simple and directed.  Vertices without outgoing edges share their rank among all.
+    Rounds end once no rank moves by more than ``tolerance`` of itself; each round is written to
+    the checkpoint folder, so plans stay short and a lost executor costs one round.
+    """
+    links = materialize(edges.join(edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out")), "src"))
+    ends = links.select(F.col("src").alias("id")).distinct().withColumn("follows", F.lit(True))
+    ranks = materialize(
+        vertices.select("id").distinct().join(ends, "id", "left")
+        .select("id", F.coalesce("follows", F.lit(False)).alias("follows"), F.lit(1.0).alias("rank"))
+    )
+    idle_rank = F.coalesce(F.sum(F.when(~F.col("follows"), F.col("rank"))), F.lit(0.0))
+    n, idle = ranks.agg(F.count(F.lit(1)), idle_rank).first()
+    for _ in range(max_rounds if n else 0):
+        received = (
+            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("rank") / F.col("n_out")).alias("received"))
+        )
+        rank = 1 - damping + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
+        moved = materialize(
+            ranks.withColumnRenamed("rank", "before").join(received, "id", "left").select("id", "follows", "before", rank.alias("rank"))
+        )
+        change, idle = moved.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")), idle_rank).first()
+        ranks = moved.drop("before")
+        if change <= tolerance:
+            break
+    return ranks.select("id", "rank")

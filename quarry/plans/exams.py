@@ -9,7 +9,7 @@ conditionally seed and erase cells with set-based joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import composite_key
@@ -397,3 +397,64 @@ RATE_CELLS_DELETE_STUDENTS_SQL = (
 SEED_MISSING_RATE_CELLS_SQL = (
     "WITH l AS (" + ANSWER_RATE_LOOKUP_SQL + ") SELECT row_key, NOT \"exists\" AS applied FROM l"
 )
+
+
+# ---------------------------------------------------------------- exam results
+
+def _exam_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answers given in exams by known students, each exported row once."""
+    answers = read_table(spark, root, "topic_scores")
+    return answers.where((F.col("mode") == 0) & F.col("student_id").isNotNull()).distinct()
+
+
+def question_discrimination(spark: SparkSession, root: str) -> DataFrame:
+    """How hard every exam question is and how well it separates strong from weak students.
+
+    An answer's rest score is the student's mean score over all other answers; a question's
+    discrimination is the correlation of score and rest score.  It is null if either doesn't vary.
+    """
+    answers = _exam_answers(spark, root).select("topic_id", "student_id", "score")
+    totals = answers.groupBy("student_id").agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("n"))
+    # in tenths, sums are whole numbers, so equal fractions give equal doubles
+    tenths = ((F.col("total") - F.col("score")) * 10).cast("bigint")
+    rested = answers.join(totals.where(F.col("n") > 1), "student_id").select(
+        "topic_id", F.col("score").cast("double").alias("score"), (tenths / (F.col("n") - 1) / 10).alias("rest")
+    )
+    varies = (F.min("score") < F.max("score")) & (F.min("rest") < F.max("rest"))
+    correlation = F.try_divide(F.covar_pop("score", "rest"), F.stddev_pop("score") * F.stddev_pop("rest"))
+    return rested.groupBy("topic_id").agg(
+        F.count(F.lit(1)).alias("n_answers"),
+        F.avg("score").alias("avg_score"),
+        F.avg("rest").alias("avg_rest_score"),
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("discrimination"),
+    )
+
+
+def student_exam_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Every student's mean score from exam sitting to sitting, in order of time."""
+    sittings = (
+        _exam_answers(spark, root)
+        .where(F.col("exam_group_id").isNotNull())
+        .groupBy("student_id", "exam_group_id")
+        .agg(
+            F.min("answered_at").alias("sat_at"),
+            F.count(F.lit(1)).alias("n_answers"),
+            (F.sum("score").cast("double") / F.count(F.lit(1))).alias("avg_score"),
+        )
+    )
+    in_time = Window.partitionBy("student_id").orderBy("sat_at", "exam_group_id")
+    return sittings.select(
+        "student_id", "exam_group_id", "sat_at", F.row_number().over(in_time).alias("sitting_no"),
+        "n_answers", "avg_score", F.lag("avg_score").over(in_time).alias("previous_avg_score"),
+    )
+
+
+STUDENT_EXAM_PROGRESS_SQL = """
+WITH a AS (SELECT DISTINCT * FROM topic_scores
+           WHERE mode = 0 AND student_id IS NOT NULL AND exam_group_id IS NOT NULL),
+s AS (SELECT student_id, exam_group_id, min(answered_at) AS sat_at, count(*) AS n_answers,
+             CAST(sum(score) AS DOUBLE) / count(*) AS avg_score FROM a GROUP BY ALL)
+SELECT student_id, exam_group_id, sat_at, row_number() OVER w AS sitting_no, n_answers, avg_score,
+       lag(avg_score) OVER w AS previous_avg_score
+FROM s WINDOW w AS (PARTITION BY student_id ORDER BY sat_at, exam_group_id)
+"""

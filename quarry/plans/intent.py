@@ -60,20 +60,25 @@ def intent_model_accuracy(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("accuracy", F.try_divide("n_correct", "n_test"))
 
 
-def classify_questions(spark: SparkSession, root: str, templates: DataFrame) -> DataFrame:
-    """Classify each unlabelled question and fill its intent's template with its entities.
+def _templates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "film_templates").select("label", F.col("tokens").alias("template"))
 
-    ``templates`` has ``label`` and ``template`` (array of tokens).
-    """
+
+def classify_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Classify each unlabelled question and fill its intent's stored template with its entities."""
     a = _abstracted_once(spark, root)
     labelled = a.where(F.col("label").isNotNull())
     model = I.train_intent(a, I.vocabulary(a), labelled)
     scored = I.predict_intent(model, a.where(F.col("label").isNull()), "predicted")
-    filled = I.fill_templates(scored, templates, "predicted")
+    filled = I.fill_templates(scored, _templates(spark, root), "predicted")
     return filled.select("question_id", F.col("predicted").alias("label"), "abstract", "filled")
 
 
-def fill_question_templates(spark: SparkSession, root: str, templates: DataFrame) -> DataFrame:
-    """Fill the template of each labelled question's own intent with its entities."""
+def fill_question_templates(spark: SparkSession, root: str, templates: DataFrame | None = None) -> DataFrame:
+    """Fill the template of each labelled question's own intent with its entities.
+
+    ``templates`` (``label`` and ``template``, an array of tokens) stands in for the stored ones.
+    """
+    templates = _templates(spark, root) if templates is None else templates
     a = _abstracted(spark, root).where(F.col("label").isNotNull())
     return I.fill_templates(a, templates, "label").select("question_id", "label", "filled")

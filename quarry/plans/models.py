@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import learning as L
-from quarry.session import run_dir
+from quarry.session import materialize, run_dir
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -134,3 +135,37 @@ SELECT subject, n_rows, idx AS index,
        list_transform(range((SELECT count(*) FROM c)), lambda k: CASE WHEN k = idx THEN 1.0 ELSE 0.0 END::DOUBLE) AS one_hot
 FROM i
 """
+
+
+def logistic_parameter_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """One logistic regression of class 0 against the others under three settings, compared on held-out vectors.
+
+    The fitted models are kept under the job's folder, one per setting.
+    """
+    target = (F.col("label") == 0).cast("double").alias("target")
+    data = materialize(_vectors(spark, root, labelled=True).select("vec_id", target, "features"))
+    held_out = F.col("vec_id") % 5 == 0
+    train = data.where(~held_out)
+    plain = LogisticRegression(labelCol="target", family="binomial", regParam=0.0, maxIter=100, threshold=0.5)
+    base = LogisticRegression(labelCol="target", family="binomial", regParam=0.01, maxIter=10, threshold=0.5)
+    stronger = {base.regParam: 0.1, base.maxIter: 30, base.threshold: 0.55}
+    out, rows = run_dir(spark, "logistic-comparison"), None
+    for name, estimator, overrides in (("plain", plain, {}), ("base", base, {}), ("override", base, stronger)):
+        model = L.fit_with_overrides(estimator, train, overrides)
+        model.save(f"{out}/{name}")
+        threshold = model.getThreshold()
+        p = vector_to_array("probability")
+        agrees = (p[1] > threshold) == (F.col("target") == 1)
+        loss = -F.log(F.greatest(F.when(F.col("target") == 1, p[1]).otherwise(p[0]), F.lit(1e-300)))
+        row = model.transform(data).agg(
+            F.lit(name).alias("fit_name"),
+            F.lit(model.getMaxIter()).cast("int").alias("max_iter"),
+            F.lit(model.getRegParam()).alias("reg_param"),
+            F.lit(threshold).alias("threshold"),
+            F.count_if(~held_out).alias("n_train"),
+            F.count_if(held_out).alias("n_test"),
+            F.try_divide(F.count_if(held_out & agrees), F.count_if(held_out)).alias("accuracy"),
+            F.avg(F.when(~held_out, loss)).alias("train_log_loss"),
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

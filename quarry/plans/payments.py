@@ -164,3 +164,27 @@ PAYMENT_RAW_ARCHIVE_SQL = """
 SELECT DISTINCT ON (topic_partition, msg_offset) topic_partition, msg_offset, msg_key, value, msg_timestamp
 FROM payment_messages
 """
+
+
+def payment_order_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What every order code was charged and refunded, with payments that were sent twice counted once.
+
+    Ok messages with the same text are one payment; the others are replays, whatever their offset.
+    """
+    ok = parse_payments(read_table(spark, root, "payment_messages").dropDuplicates(P.MESSAGE_KEY)).where(F.col("status") == "ok")
+    payments = ok.groupBy("value", "order_code", "fee", "send_time").agg((F.count(F.lit(1)) - 1).alias("replays"))
+    refund = F.col("fee") < 0
+
+    def total(amount):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,6)")
+
+    settled = payments.groupBy("order_code").agg(
+        F.count_if(~refund).alias("n_charges"),
+        total(F.when(~refund, F.col("fee"))).alias("charged"),
+        F.count_if(refund).alias("n_refunds"),
+        total(F.when(refund, -F.col("fee"))).alias("refunded"),
+        F.sum("replays").alias("n_replays"),
+        F.max("send_time").alias("last_send_time"),
+    )
+    balance = (F.col("charged") - F.col("refunded")).cast("decimal(38,6)").alias("balance")
+    return settled.select("order_code", "n_charges", "charged", "n_refunds", "refunded", balance, "n_replays", "last_send_time")

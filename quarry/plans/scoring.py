@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import scoring as SC
-from quarry.sources.files import read_text_file
 from quarry.sources.tables import read_table
 
 
@@ -22,16 +21,24 @@ def embedding_fields(spark: SparkSession, root: str, n: int) -> DataFrame:
     )
 
 
-def score_imported_logistic(spark: SparkSession, root: str, model_path: str) -> DataFrame:
+def stored_model(spark: SparkSession, root: str, name: str) -> str:
+    """Text of the model file stored under ``name``."""
+    found = read_table(spark, root, "model_files").where(F.col("model_name") == name).select("content").first()
+    if found is None:
+        raise ValueError(f"no model file named {name}")
+    return found.content
+
+
+def score_imported_logistic(spark: SparkSession, root: str, model_name: str = "logistic") -> DataFrame:
     """Class probabilities of an imported logistic regression for every embedding row."""
-    model = SC.parse_pmml_regression(read_text_file(spark, model_path))
+    model = SC.parse_pmml_regression(stored_model(spark, root, model_name))
     n = max(int(k.split("_")[1]) for k in model.coefficients) + 1
     scored = SC.score_regression(embedding_fields(spark, root, n), model)
     return scored.select("vec_id", "probability_0", "probability_1", "predicted_class")
 
 
-def score_imported_tree(spark: SparkSession, root: str, model_path: str, n_fields: int = 64) -> DataFrame:
+def score_imported_tree(spark: SparkSession, root: str, model_name: str = "tree", n_fields: int = 64) -> DataFrame:
     """Leaf score and confidence of an imported decision tree for every embedding row."""
-    node = SC.parse_pmml_tree(read_text_file(spark, model_path))
+    node = SC.parse_pmml_tree(stored_model(spark, root, model_name))
     scored = SC.score_tree(embedding_fields(spark, root, n_fields), node)
     return scored.select("vec_id", "predicted", "confidence")

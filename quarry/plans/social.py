@@ -209,3 +209,23 @@ def follow_graph_degree_skew(spark: SparkSession, root: str, multiple: float = 5
     counts = edges.select(ends.alias("e")).groupBy(F.col("e.id").alias("account_id")).agg(F.sum("e.n").alias("followers"))
     median = counts.agg(F.percentile("followers", 0.5).alias("median_followers"))
     return counts.join(F.broadcast(median), F.col("followers") > multiple * F.col("median_followers"))
+
+
+def follow_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten accounts that each account might follow, by how many accounts it follows do."""
+    return G.suggest_follows(G.simple_directed(_edges(spark, root), "src_id", "dst_id")).withColumnRenamed("src", "account_id")
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src_id AS a, dst_id AS b FROM follow_edges WHERE src_id <> dst_id),
+c AS (SELECT x.a, y.b AS c, count(*) AS n FROM e x JOIN e y ON x.b = y.a WHERE x.a <> y.b GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY n DESC, c) AS pos FROM c ANTI JOIN e ON c.a = e.a AND c.c = e.b)
+SELECT a AS account_id, list({'candidate_id': c, 'n_via': n} ORDER BY pos) AS suggestions FROM r WHERE pos <= 10 GROUP BY a
+"""
+
+
+def follow_influence_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of every account: followers count more if they are influential themselves."""
+    edges = _edges(spark, root)
+    ends = edges.select(F.col("src_id").alias("id")).union(edges.select("dst_id"))
+    return G.influence_ranks(G.simple_directed(edges, "src_id", "dst_id"), ends).withColumnRenamed("id", "vertex_id")

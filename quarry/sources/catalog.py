@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import run_dir
+
 
 def load_delimited_into_catalog(
     spark: SparkSession, table: str, path: str, location: str, sep: str = "\x01", null_text: str = "\\N"
@@ -23,3 +25,17 @@ def load_delimited_into_catalog(
     )
     rows.write.insertInto(table)
     return spark.table(table)
+
+
+def replace_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Replace the rows of catalog table ``table``, keep its definition, and return the table.
+
+    An absent table is created with the columns of ``rows``.  ``rows`` must not read the table
+    itself; ``materialize`` them first if they derive from it.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{run_dir(spark, table)}'")
+    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    return spark.table(table)
