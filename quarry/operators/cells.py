@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import snapshots
-from quarry.operators.relational import bounded_broadcast
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL_KEY + ["value", "seq"]
@@ -204,7 +203,7 @@ def read_cells(spark: SparkSession, path: str) -> DataFrame:
     for v in deltas:
         d = spark.read.parquet(f"{root}/v={v}").withColumn("__v", F.lit(v))
         delta_df = d if delta_df is None else delta_df.unionByName(d)
-    touched = bounded_broadcast(delta_df.select(*CELL_KEY).distinct())
+    touched = delta_df.select(*CELL_KEY).distinct()
     untouched = base_df.join(touched, CELL_KEY, "left_anti")
     contested = base_df.join(touched, CELL_KEY, "left_semi").unionByName(delta_df)
     resolved = contested.groupBy(*CELL_KEY).agg(

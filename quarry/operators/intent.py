@@ -21,7 +21,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.relational import assign_row_ids, bounded_broadcast
+from quarry.operators.relational import assign_row_ids
 
 SLOTS = ["nm", "nnt", "nnr", "x", "ng"]
 _TAG_RANK = {"nm": 0, "nr": 1, "ng": 2}
@@ -60,7 +60,7 @@ def tag_terms(questions: DataFrame, lexicon: DataFrame, id_col: str = "question_
     a decimal part, is tagged ``x``; any other character is a term with a
     null tag.
     """
-    terms = bounded_broadcast(lexicon_terms(lexicon))
+    terms = lexicon_terms(lexicon)
     chars = questions.select(
         id_col, text, F.posexplode(F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).alias("pos", "first")
     )
@@ -160,7 +160,7 @@ def vocabulary(abstracted: DataFrame, label: str = "label") -> DataFrame:
 def vocabulary_indices(abstracted: DataFrame, vocab: DataFrame, id_col: str = "question_id") -> DataFrame:
     """Per question, the ascending distinct vocabulary indices of its tokens and their number."""
     toks = abstracted.select(id_col, F.explode(abstract_tokens(abstracted)).alias("token"))
-    hits = toks.join(bounded_broadcast(vocab), "token").groupBy(id_col).agg(
+    hits = toks.join(vocab, "token").groupBy(id_col).agg(
         F.array_sort(F.collect_set("index")).alias("indices")
     )
     return abstracted.select(id_col).join(hits, id_col, "left").select(
@@ -213,7 +213,7 @@ def fill_templates(df: DataFrame, templates: DataFrame, label: str, name: str =
     """
     slots = F.create_map(*[x for s in SLOTS for x in (F.lit(s), F.col(s))])
     t = templates.select(F.col("label").cast("double").alias("__label"), F.col("template").alias("__template"))
-    joined = df.join(bounded_broadcast(t), df[label] == F.col("__label"), "left")
+    joined = df.join(t, df[label] == F.col("__label"), "left")
     filled = F.transform("__template", lambda tok: F.coalesce(F.try_element_at(slots, tok), tok))
     return joined.withColumn(name, filled).drop("__label", "__template")
 

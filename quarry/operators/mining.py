@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import join_array
-from quarry.operators.relational import assign_row_ids, bounded_broadcast
+from quarry.operators.relational import assign_row_ids
 
 
 def parse_baskets(df: DataFrame, col: str, sep: str = ",", on_duplicate: str = "drop") -> DataFrame:
@@ -126,7 +126,7 @@ def itemset_members(mined: Itemsets, names: DataFrame | None = None) -> DataFram
         "association_id", F.explode("items").alias("item"), F.col("freq").alias("association_num")
     )
     if names is not None:
-        members = members.join(bounded_broadcast(names), "item", "left")
+        members = members.join(names, "item", "left")
     return members
 
 

@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.session import materialize
 
-# Rows per salt bucket in pairs_within_groups: a group larger than this is
-# split over ceil(size / HOT_GROUP_ROWS) tasks.
-HOT_GROUP_ROWS = 20_000
-
-# Largest dictionary (rows) that bounded_broadcast will ship to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-# Plans whose optimizer size estimate is at most this many bytes are broadcast without a count.
-MAX_BROADCAST_ESTIMATE = 32 * 1024 * 1024
+# Members per bucket in pairs_within_groups: one task pairs two buckets at a time.
+HOT_GROUP_ROWS = 2_000
 
 
 def _cols(cols: Sequence[str | Column] | str | Column) -> list[Column]:
@@ -31,27 +25,6 @@ def _cols(cols: Sequence[str | Column] | str | Column) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_estimate: int = MAX_BROADCAST_ESTIMATE
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when its size is known to be small.
-
-    The optimizer's size estimate is tried first (file sizes for scans, an
-    unknown size for checkpointed data); when it is above ``max_estimate``
-    the rows are counted, up to ``max_rows + 1``.  Beyond the bound the frame
-    is returned unmarked, so the join falls back to a shuffled join and
-    adaptive execution handles skew.
-    """
-    try:
-        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:  # no estimate available: count instead
-        estimate = max_estimate + 1
-    if estimate <= max_estimate:
-        return F.broadcast(df)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def assign_row_ids(
     df: DataFrame,
     order_by: Sequence[str | Column] | str | Column,
@@ -64,12 +37,12 @@ def assign_row_ids(
     checkpointed once so the sampled range bounds cannot change between jobs.
     Each row's id is the number of rows in earlier partitions plus its position
     in its own partition; only one row per partition reaches the driver.
-    ``order_by`` must be a total order for the ids to be deterministic.
+    ``order_by`` must be a total order for the ids to be deterministic.  Without
+    ``num_partitions`` adaptive execution merges small neighbouring ranges.
     """
     keys = _cols(order_by)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(*([num_partitions] if num_partitions else []), *keys)
         .sortWithinPartitions(*keys)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
@@ -102,31 +75,33 @@ def pairs_within_groups(
 
     Returns ``group, a, b`` plus ``a_<col>``/``b_<col>`` for each payload
     column.  With ``ordered`` only pairs with ``a < b`` are returned, else both
-    orders.  A group with more than ``hot_rows`` members is salted: its left
-    rows are spread over ``ceil(size / hot_rows)`` buckets and its right rows
-    are copied to each bucket, so no single task handles the whole group.
+    orders.  A group's members are dealt to buckets of about ``hot_rows``, and every
+    two buckets meet in a cell of their own, so a cell's pairs are bounded however
+    large the group is.
     """
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("__size"))
     hot = sizes.where(F.col("__size") > hot_rows).select(
         group, F.ceil(F.col("__size") / F.lit(hot_rows)).cast("int").alias("__buckets")
-    ).persist()
-    tagged = df.join(bounded_broadcast(hot), group, "left").withColumn(
-        "__buckets", F.coalesce(F.col("__buckets"), F.lit(1))
     )
+    tagged = df.join(hot, group, "left").withColumn("__buckets", F.coalesce(F.col("__buckets"), F.lit(1)))
+    bucket = F.pmod(F.xxhash64(F.col(member)), F.col("__buckets")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1))
     left = tagged.select(
         F.col(group),
-        F.pmod(F.xxhash64(F.col(member)), F.col("__buckets")).cast("int").alias("__salt"),
+        bucket.alias("__row"),
+        others.alias("__column"),
         F.col(member).alias("a"),
         *[F.col(c).alias(f"a_{c}") for c in payload],
     )
     right = tagged.select(
         F.col(group),
-        F.explode(F.sequence(F.lit(0), F.col("__buckets") - 1)).alias("__salt"),
+        others.alias("__row"),
+        bucket.alias("__column"),
         F.col(member).alias("b"),
         *[F.col(c).alias(f"b_{c}") for c in payload],
     )
     cond = F.col("a") < F.col("b") if ordered else F.col("a") != F.col("b")
-    return left.join(right, [group, "__salt"]).where(cond).drop("__salt")
+    return left.join(right, [group, "__row", "__column"]).where(cond).drop("__row", "__column")
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], cols: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import composite_key
 from quarry.operators import cells as C
-from quarry.operators.relational import bounded_broadcast, except_distinct, filter_not_null
+from quarry.operators.relational import except_distinct, filter_not_null
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
@@ -52,7 +52,7 @@ def school_method_mastery(spark: SparkSession, root: str) -> DataFrame:
     names = read_table(spark, root, "knowledge_points").select(
         F.col("ssm_id").alias("method_id"), F.col("ssm_content").alias("method_name")
     )
-    return summary.join(bounded_broadcast(names), "method_id", "left").select(
+    return summary.join(names, "method_id", "left").select(
         "school_id", "semester_id", "method_id", "n_students", "avg_rate", "method_name"
     )
 

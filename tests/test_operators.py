@@ -217,9 +217,12 @@ def test_cell_store_deltas_markers_and_compaction(spark):
     assert S.snapshot_as_of(spark, path, version=version).count() == 3
 
 
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.createDataFrame([(1, "a")], "k int, v string")
-    assert "broadcast" in R.bounded_broadcast(small)._jdf.queryExecution().logical().toString().lower()
-    big = spark.range(0, 50).checkpoint() if spark.sparkContext.getCheckpointDir() else spark.range(0, 50)
-    kept = R.bounded_broadcast(big, max_rows=10, max_estimate=0)
-    assert "broadcast" not in kept._jdf.queryExecution().logical().toString().lower()
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        ranged = R.assign_row_ids(spark.range(1000).withColumnRenamed("id", "v"), "v", "rid")
+        assert ranged.rdd.getNumPartitions() <= 16
+        assert all(r.v == r.rid for r in ranged.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
