@@ -41,15 +41,20 @@ _BOILERPLATE = re.compile(
     r"popup|modal|newsletter|subscribe|share|social|related|comments?|disqus|replies|respond)($|[\s_-])",
     re.IGNORECASE,
 )
+# Class names that say how an element is laid out, not what it is, such as has-sidebar or comments-open.
+_LAYOUT = re.compile(r"(?<!\S)(?:(?:no|has|with|without)[_-]\S*|\S*[^\s_-][_-](?:open|closed))(?!\S)", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
 class _Blocks(HTMLParser):
     """Text blocks of a page with the style path of the element that holds them."""
 
-    def __init__(self) -> None:
+    def __init__(self, holders: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # tag and style path
+        self.holders = holders  # numbers of elements that are kept whatever their class
+        self.main_holders: dict[str, set[int]] = {}  # skipped elements around the first main and the first article
+        self.number = 0
+        self.open: list[tuple[str, str, int]] = []  # tag, style path and number
         self.skipping = 0  # depth of the outermost skipped element
         self.parts: list[str] = []
         self.blocks: list[tuple[str, str]] = []
@@ -58,7 +63,7 @@ class _Blocks(HTMLParser):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            path = next((p for t, p in reversed(self.open) if t not in _INLINE), "")
+            path = next((p for t, p, _ in reversed(self.open) if t not in _INLINE), "")
             self.blocks.append((path, text))
 
     def close(self) -> None:
@@ -86,9 +91,19 @@ class _Blocks(HTMLParser):
             return
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         style = f"{tag}.{named['class']}" if named.get("class") else tag
-        self.open.append((tag, f"{self.open[-1][1] if self.open else ''}/{style}"))
-        noise = tag in _SKIPPED or "hidden" in named or _BOILERPLATE.search(" ".join(named.values()))
-        if noise and not self.skipping and tag not in ("html", "body"):
+        self.number += 1
+        self.open.append((tag, f"{self.open[-1][1] if self.open else ''}/{style}", self.number))
+        if tag in ("main", "article") and tag not in self.main_holders:
+            around = self.open[self.skipping - 1 :] if self.skipping else []
+            if not any(t in _SKIPPED for t, _, _ in around):
+                self.main_holders[tag] = {n for _, _, n in around}
+        if self.skipping or tag in ("html", "body"):
+            return
+        noise = tag in _SKIPPED or "hidden" in named
+        if not noise and tag not in ("main", "article") and self.number not in self.holders:
+            names = " ".join(named.values())
+            noise = _BOILERPLATE.search(names) and _BOILERPLATE.search(_LAYOUT.sub("", names))
+        if noise:
             self.skipping = len(self.open)
 
     def handle_endtag(self, tag: str) -> None:
@@ -105,10 +120,19 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str) -> list[tuple[str, str]]:
-    """Style path and text of every block outside menus, forms, scripts and the like, in page order."""
+    """Style path and text of every block outside menus, forms, scripts and the like, in page order.
+
+    No class excludes a main or article element, nor what holds the first of them; later articles may
+    be comments or teasers.
+    """
     parser = _Blocks()
     parser.feed(html)
     parser.close()
+    holders = frozenset().union(*parser.main_holders.values())
+    if holders:
+        parser = _Blocks(holders)
+        parser.feed(html)
+        parser.close()
     return parser.blocks
 
 

@@ -29,6 +29,20 @@ def test_markup():
     assert [t for _, t in page_blocks(page)] == ["A & B!", "one bold word", "two", "x", "y", "c", "d", "tail"]
 
 
+def test_layout_classes_do_not_hide_the_article():
+    for page in (
+        "<main class='site-content no-sidebar'><p>text</main>",
+        "<div class='content has-sidebar'><p>text</div>",
+        "<article class='post comments-open'><p>text</article>",
+        "<article class='post share'><p>text</article>",
+        "<div class='page header-fixed'><p>text<div id='sidebar-left'><article></article></div></div>",
+        "<article><p>text</article><section id='comments'><article><p>no</article></section>",
+        "<div class='sidebar sidebar-open'><p>no</div><div class='menu--open'>no</div><main>text</main>",
+        "<div hidden><main>no</main></div><p>text",
+    ):
+        assert [t for _, t in page_blocks(f"<html><body>{page}</body></html>")] == ["text"], page
+
+
 def test_branches_that_a_host_repeats_are_cut(spark):
     body = "<html><body><div class=top><p>Same on all pages</div><div class=text><p>Story {0}<p>Shared line</div></body></html>"
     rows = [(i, "http://a.example/x", body.format(i)) for i in range(30)]
