@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -22,8 +23,8 @@ from quarry.llm.batches import stored, text_blocks
 
 # A branch goes if its importance, from 0 (the same on all pages) to 1, is below this.
 LEAST_IMPORTANCE = 0.2
-# Hosts with fewer distinct pages tell nothing about what repeats.
-LEAST_PAGES = 8
+# On hosts with fewer distinct pages, a branch goes only if it is the same on every one of them.
+MANY_PAGES = 8
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = set(
@@ -145,9 +146,10 @@ def _styles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, pages in text_blocks(batches, "html"):
         rows: dict[str, list] = {"host": [], "page": [], "path": [], "content": [], "layout": []}
         for host, page in zip(block.column("host").to_pylist(), pages):
-            whole = xxhash.xxh64_intdigest(page) >> 1
+            blocks = page_blocks(page.decode())
+            whole = xxhash.xxh64_intdigest("\n".join(chain.from_iterable(blocks))) >> 1
             below: dict[str, tuple] = {}
-            for path, text in page_blocks(page.decode()):
+            for path, text in blocks:
                 parts = path.split("/")
                 for i in range(2, len(parts) + 1):
                     content, layout = below.setdefault("/".join(parts[:i]), (xxhash.xxh64(), xxhash.xxh64()))
@@ -164,8 +166,9 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     """``host`` and the ``paths`` of its style tree that hardly differ between its distinct pages.
 
     The importance of a node is the larger of its content's and its presentation's entropy, each as a
-    share of the most that so many pages could give.  Copies of a page count once.  A node that holds
-    everything its host's pages show is kept.
+    share of the most that so many pages could give.  Pages that show the same count once.  With fewer
+    than ``MANY_PAGES`` pages, entropy says little, and only what all of them repeat unchanged is
+    unimportant.  A node that holds everything its host's pages show is kept.
     """
     html = pages.select(_host().alias("host"), F.col("html"))
     seen = stored(html.mapInArrow(_styles, "host string, page long, path string, content long, layout long"), "page-styles")
@@ -178,7 +181,10 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
         return counts.groupBy("host", "path").agg(total.alias("pages"), (entropy / F.greatest(F.log2(total), F.lit(1.0))).alias(column))
 
     nodes = importance("content").join(importance("layout").drop("pages"), ["host", "path"])
-    low = nodes.where((F.col("pages") >= LEAST_PAGES) & (F.greatest("content", "layout") < LEAST_IMPORTANCE))
+    hosts = seen.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).where("host_pages > 1")
+    same = (F.col("pages") == F.col("host_pages")) & (F.greatest("content", "layout") < 1e-9)
+    unimportant = (F.col("pages") >= MANY_PAGES) & (F.greatest("content", "layout") < LEAST_IMPORTANCE)
+    low = nodes.join(hosts, "host").where(F.when(F.col("host_pages") < MANY_PAGES, same).otherwise(unimportant))
     low = low.where(~F.col("path").rlike("^(/html)?(/body)?$"))
     return low.groupBy("host").agg(F.collect_set("path").alias("paths"))
 

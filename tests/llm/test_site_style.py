@@ -52,6 +52,16 @@ def test_branches_that_a_host_repeats_are_cut(spark):
     assert found[100] == "Same on all pages\nStory 0\nShared line"
 
 
+def test_small_hosts(spark):
+    body = "<html><body><div class=top><p>Same on all pages</div><div class=text><p>Story {0}</div><div class=end>{1}</div></body></html>"
+    rows = [(n * 10 + i, f"http://h{n}.example/{i}", body.format(i, "rare" if i else "other")) for n in (1, 2, 3, 7) for i in range(n)]
+    rows += [(100 + i, "http://copies.example/x", f"<script>{i}</script>" + body.format(0, "end")) for i in range(7)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string"), ["page_id"]).collect()}
+    assert found.pop(10) == "Same on all pages\nStory 0\nother"
+    assert all(found.pop(100 + i) == "Same on all pages\nStory 0\nend" for i in range(7))
+    assert found == {n * 10 + i: f"Story {i}\n{'rare' if i else 'other'}" for n in (2, 3, 7) for i in range(n)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, ""), (2, "bad url", "plain"), (None, "//h/x", "<p>a<p " * 50), (3, "http://h", "<div>" * 3000 + "deep")]
     pages = spark.createDataFrame([(*r, 5) for r in rows], "page_id int, url string, html string, host int")
