@@ -18,11 +18,21 @@ _NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
 MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]
 _TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
+_COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_PHONES = [
+    # after an international prefix, in any grouping
+    r"(?:\+\(?|00)[1-9](?:[ ./()-]{0,3}\d){7,14}",
+    # after the national prefix 0, unless it is a date or goes on a longer number
+    r"(?<!\d[.,:/-])(?!\d\d[ ./-]\d\d[ ./-]\d{4}(?!\d))\(?0[1-9](?:[ ./()-]{0,2}\d){6,13}",
+    # without a prefix
+    r"(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}",
+    r"(?<!\d[.,:/-])(?:[6-9]\d\d(?:[ .-]\d\d){3}|\(\d{3}\) ?\d{7}|1?[2-9]\d{9}|[6-9]\d{8})(?![.,]\d)",
+]
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
     "ip": r"(?<![\p{L}\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\d])",
     "card": r"(?<![\p{L}\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\d])",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\p{L}\d])",
+    "phone": rf"(?<![\p{{L}}\d])(?:{'|'.join(_PHONES)})(?![\p{{L}}\d])",
     "secret": r"(?<![\p{L}\d])[0-9A-Fa-f]{32,}(?![\p{L}\d])",
     "name": rf"(?<![\p{{L}}\d])(?:{_TITLES})\.? {_NAME}",
 }
@@ -87,7 +97,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     local = F.substring_index(value, "@", 1)
     email = F.concat(same_form(local), F.lit("@"), F.translate(F.substr(digest, F.lit(100), F.lit(12)), "0123456789", "ghijklmnop"), F.lit(".example.com"))
     octets = F.array_join(F.array(*[(draw(F.lit(i)) % 254 + 1).cast("string") for i in range(4)]), ".")
-    code = F.length(F.regexp_extract(value, r"^\+\d{1,3}", 0))
+    code = F.length(F.regexp_extract(value, rf"^(?:(?:\+\(?|00){_COUNTRY_CODE}|\(?0)", 0))
     digits = same_form(value)
     checked = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(F.substr(digits, F.lit(1), F.length(digits) - 1), d.cast("string"))),

@@ -38,6 +38,20 @@ def test_forms_and_coreference(spark, documents):
     assert replaced(spark, documents) == replaced(spark, documents) != replaced(spark, documents, key="other")
 
 
+def test_phone_numbers(spark, documents):
+    numbers = """+49 170 1234567|+49 (0)30 1234-5678|+33 6 12 34 56 78|06 12 34 56 78|06.12.34.56.78|030 12345678|(030) 12345678|0170/1234567
+        |0034 612 345 678|612 34 56 78|612345678|+34612345678|+15551234567|5551234567|(555) 123-4567|+1 (555) 123-4567"""
+    numbers = [n.strip() for n in numbers.split("|")]
+    others = ["01.02.2024", "01.02.2024-05.03.2024", "2024-01-02", "0.12345678", "3.0512345678", "1700000000", "version 1.10.20.30.40", "12345678901234567890"]
+    found = replaced(spark, documents, [(i, f"at {n}, or") for i, n in enumerate(numbers + others)])
+    for (_, text, n), old in zip(found, numbers):
+        assert n == 1 and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"at {old}, or") and old not in text, old
+        assert text[3:].startswith(re.match(r"\+1|\+\d\d|00\d\d|\(?0|", old)[0]), old
+    assert [(t, n) for _, t, n in found[len(numbers) :]] == [(f"at {o}, or", 0) for o in others]
+    (_, text, n), = replaced(spark, documents, [(1, "4111 1111 1111 1111 and 10.20.30.40")])
+    assert n == 2 and re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} and \d+\.\d+\.\d+\.\d+", text)
+
+
 def test_null_and_empty_texts(spark, documents):
     found = replaced(spark, documents)
     assert (5, None, 0) in found and (5, "", 0) in found
