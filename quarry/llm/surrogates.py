@@ -1,7 +1,7 @@
 """Replace personal data in texts by surrogates of the same kind and format.
 
 Email addresses, phone and card numbers, IPv4 addresses, secret keys and names after a title are
-found by pattern.  A surrogate is derived from a secret key and the entity, so the same entity gets
+found by pattern; a name found so is also replaced where the same text repeats it without title.  A surrogate is derived from a secret key and the entity, so the same entity gets
 the same surrogate in every document.  All entities of the corpus are checked for surrogates that
 coincide with each other or with a real entity; those are drawn again.  Everything is built from SQL
 functions.
@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import stored
 
-_NAME = r"\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?"
-MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Господин"]
-FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]
-_TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
+_WORD = r"\p{Lu}(?:(?!'s(?!\p{L}))[\p{L}'-])+"
+_NAME = rf"{_WORD}(?: {_WORD})?"
+MALE_TITLES = ["Mr", "Mister", "Sir", "Herr", "Herrn", "Monsieur", r"M(?=\.)", "Señor", "Sr", "Don", "Господин"]
+FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Frau", "Fräulein", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Doña", "Госпожа"]
+OTHER_TITLES = ["Mx", "Dr", "Dra", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Profesor", "Profesora", "Доктор", "Профессор"]
+_TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
+# One or more, as in Herr Dr. Braun.
+_TITLED = rf"(?:(?:{_TITLES})\.? )+"
+_GENDERED = rf"(?:^| )(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
 _COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _PHONES = [
     # after an international prefix, in any grouping
@@ -34,7 +39,7 @@ PATTERNS = {
     "card": r"(?<![\p{L}\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\d])",
     "phone": rf"(?<![\p{{L}}\d])(?:{'|'.join(_PHONES)})(?![\p{{L}}\d])",
     "secret": r"(?<![\p{L}\d])[0-9A-Fa-f]{32,}(?![\p{L}\d])",
-    "name": rf"(?<![\p{{L}}\d])(?:{_TITLES})\.? {_NAME}",
+    "name": rf"(?<![\p{{L}}\d]){_TITLED}{_NAME}",
 }
 # Names by script and gender, to draw from.
 FIRST_NAMES = {
@@ -67,7 +72,7 @@ def _kind(value: Column) -> Column:
 
 def _identity(value: Column) -> Column:
     """What makes two mentions the same entity: case does not in an address, nor the title in a name."""
-    return F.when(value.contains("@"), F.lower(value)).otherwise(F.regexp_replace(value, rf"^(?:{_TITLES})\.? ", ""))
+    return F.when(value.contains("@"), F.lower(value)).otherwise(F.regexp_replace(value, rf"^{_TITLED}(?=\p{{Lu}})", ""))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
@@ -107,8 +112,8 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     hexadecimal = F.substr(F.concat(digest, digest), F.lit(1), F.length(value))
     secret = F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal)
 
-    title = F.regexp_extract(value, rf"^(?:{_TITLES})\.? ", 0)
-    gender = F.when(title.rlike(f"^({'|'.join(MALE_TITLES)})[. ]"), "male").otherwise("female")
+    title = F.regexp_extract(value, rf"^{_TITLED}(?=\p{{Lu}})", 0)
+    gender = F.when(title.rlike(rf"(?:^| )(?:{'|'.join(MALE_TITLES)})\.? "), "male").otherwise("female")
     script = F.when(value.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     name = F.lit(None).cast("string")
     for (s, g), first in FIRST_NAMES.items():
@@ -134,6 +139,31 @@ def _mentions(text: Column) -> Column:
     return F.when(text.rlike(rf"[@\d]|{_TITLES}"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
 
 
+def _with_repeated_names(found: Column) -> Column:
+    """The pattern of a text's mentions: where ``found`` has names after titles, those names alone match too."""
+    names = F.array_distinct(F.transform(F.filter(found, lambda v: v.rlike(rf"^{_TITLED}")), _identity))
+    # where one name begins another, the longer one comes first
+    names = F.array_join(F.reverse(F.array_sort(names)), "|")
+    return F.when(names != "", F.concat(F.lit(rf"{_ANY}|(?<![\p{{L}}\d])(?:"), names, F.lit(r")(?![\p{L}\d])"))).otherwise(F.lit(_ANY))
+
+
+def _spoken_for(found: Column) -> Column:
+    """For each mention, ``value`` and the mention ``like`` whose surrogate it takes.
+
+    All mentions of a name follow the first whose title tells the gender, or else the first with a title.
+    """
+    titled = F.filter(found, lambda v: v.rlike(rf"^{_TITLED}"))
+    titled = F.concat(F.filter(titled, lambda v: v.rlike(_GENDERED)), titled)
+    # as a variable of the outer function, the names are worked out once and not for every mention
+    once = F.array(F.struct(titled.alias("titled"), F.transform(titled, _identity).alias("names")))
+
+    def pair(known: Column, v: Column) -> Column:
+        at = F.array_position(known["names"], _identity(v)).cast("int")
+        return F.struct(v.alias("value"), F.when(at > 0, F.get(known["titled"], at - 1)).otherwise(v).alias("like"))
+
+    return F.flatten(F.transform(once, lambda known: F.transform(found, lambda v: pair(known, v))))
+
+
 def redrawn_entities(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``identity`` and ``attempt`` of the entities whose first surrogate was taken.
 
@@ -167,6 +197,9 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
     """
     redrawn = redrawn_entities(documents, key, text)
     documents = documents.drop("n_entities").withColumn("__found", _mentions(F.col(text)))
+    documents = documents.withColumn("__pattern", _with_repeated_names(F.col("__found")))
+    repeated = F.regexp_extract_all(text, F.col("__pattern"), F.lit(0))
+    documents = documents.withColumn("__found", F.when(F.col("__pattern") != _ANY, repeated).otherwise(F.col("__found")))
     attempts = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
         # equal texts mention the same entities, so a hash of the text is all that is needed to find them
@@ -176,11 +209,16 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
         again = again.agg(F.map_from_entries(F.collect_list(F.struct("identity", "attempt"))).alias("__attempts"))
         documents = documents.withColumn("__text", F.xxhash64(text)).join(again, "__text", "left").drop("__text")
         attempts = F.col("__attempts")
-    new = F.transform("__found", lambda v: surrogate(v, key, F.coalesce(attempts[_identity(v)], F.lit(0))))
-    between = F.split(text, _ANY)
+
+    def new_mention(m: Column) -> Column:
+        new = surrogate(m["like"], key, F.coalesce(attempts[_identity(m["like"])], F.lit(0)))
+        return F.concat(F.regexp_extract(m["value"], rf"^{_TITLED}(?=\p{{Lu}})", 0), F.regexp_replace(new, rf"^{_TITLED}(?=\p{{Lu}})", ""))
+
+    new = F.transform(_spoken_for(F.col("__found")), new_mention)
+    between = F.split(text, F.col("__pattern"))
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return (
         documents.withColumn(text, F.when(F.size("__found") > 0, joined).otherwise(F.col(text)))
         .withColumn("n_entities", F.greatest(F.size("__found"), F.lit(0)).cast("long"))
-        .drop("__found", "__attempts")
+        .drop("__found", "__pattern", "__attempts")
     )

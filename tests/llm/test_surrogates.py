@@ -52,6 +52,24 @@ def test_phone_numbers(spark, documents):
     assert n == 2 and re.fullmatch(r"\d{4} \d{4} \d{4} \d{4} and \d+\.\d+\.\d+\.\d+", text)
 
 
+def test_names_repeated_without_title(spark, documents):
+    rows = [
+        (1, "Anna Smith rang. Mrs. Anna Smith called. Anna Smith left Anna Smithson. Dr. Anna Smith's dog"),
+        (2, "Prof. Dr. Max Braun and Mr. Max Braun; Max Braun. Herr Dr. Otto, Otto, Ottoman"),
+        (3, "Dr. Eve Stone, M. Dupont, Sra. Ruiz"),
+        (4, "Anna Smith"),
+    ]
+    one, two, three, four = replaced(spark, documents, rows)
+    name = r"(\w+ \w+)"
+    found = re.fullmatch(rf"{name} rang\. Mrs\. {name} called\. {name} left Anna Smithson\. Dr\. {name}'s dog", one[1])
+    assert found and len(set(found.groups())) == 1 and found[1] != "Anna Smith" and one[2] == 4
+    found = re.fullmatch(rf"Prof\. Dr\. {name} and Mr\. {name}; {name}\. Herr Dr\. (\w+), (\w+), Ottoman", two[1])
+    assert found and len(set(found.groups()[:3])) == 1 and found[4] == found[5] != "Otto" and two[2] == 5
+    assert found[1].split()[0] in surrogates.FIRST_NAMES["latin", "male"]
+    assert re.fullmatch(rf"Dr\. {name}, M\. \w+, Sra\. \w+", three[1]) and not re.search("Eve|Stone|Dupont|Ruiz", three[1])
+    assert four[1:] == ("Anna Smith", 0)
+
+
 def test_null_and_empty_texts(spark, documents):
     found = replaced(spark, documents)
     assert (5, None, 0) in found and (5, "", 0) in found
