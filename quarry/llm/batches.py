@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from quarry.session import run_dir
@@ -26,6 +27,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a shared folder, for tasks that read or write its files themselves."""
+    if path.startswith("file:"):
+        path = "/" + path[5:].lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
@@ -44,6 +52,14 @@ def text_blocks(
             start = stop
 
 
+def split_words(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Number of words of each text, and the words of all texts in one Arrow array."""
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+    owner, words = pc.list_parent_indices(split), split.flatten()
+    filled = pc.greater(pc.binary_length(words), 0)
+    return np.bincount(owner.filter(filled).to_numpy(), minlength=len(texts)), words.filter(filled)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word that is the same in every process."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from quarry.llm.sharding import assign_shards
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.site_style import extract_main_text
 from quarry.llm.surrogates import replace_personal_data
+from quarry.llm.token_files import read_token_files, write_token_files
 from quarry.llm.toxicity import held_out, score_documents, train_on_labels
 from quarry.sources.tables import read_table
 
@@ -105,3 +108,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def token_offsets(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of each document's token ids, as read back from the files written for them.
+
+    ``tokenizer`` is the path of a tokenizer that encodes words apart, by default one in ``TOKENIZER_DIR``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_token_files(read_table(spark, root, "documents"), tokenizer, words_apart=True)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

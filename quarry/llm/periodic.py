@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import text_blocks
+from quarry.llm.batches import split_words, text_blocks
 
 LEAST_WORDS = 12
 # A prime with roots of unity for every power of two up to 2**30, and a number that generates them.
@@ -155,11 +155,7 @@ def find_runs(words: np.ndarray, longest: int, least_words: int = LEAST_WORDS) -
 
 def _runs_of_texts(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, pa.Array]:
     """Number of words, runs and remaining text of each text."""
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-    owner, words = pc.list_parent_indices(split).to_numpy(), split.flatten()
-    filled = pc.greater(pc.binary_length(words), 0)
-    owner, words = owner[filled.to_numpy(zero_copy_only=False)], words.filter(filled)
-    counts = np.bincount(owner, minlength=len(texts))
+    counts, words = split_words(texts)
     numbers = words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
 
     # every text is followed by a word of its own
@@ -173,7 +169,7 @@ def _runs_of_texts(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, pa.Array]:
     np.add.at(steps, runs[:, 0] + runs[:, 2], 1)
     np.add.at(steps, runs[:, 0] + runs[:, 1], -1)
     kept = np.delete(np.cumsum(steps[:-1]) == 0, before[1:] + np.arange(len(texts)))
-    left = np.concatenate([[0], np.cumsum(np.bincount(owner[kept], minlength=len(texts)))])
+    left = np.concatenate([[0], np.cumsum(kept)])[before]
     remaining = pa.ListArray.from_arrays(pa.array(left, pa.int32()), words.filter(pa.array(kept)))
 
     fields = [pa.array(runs[:, 0] - first[text_of]), pa.array(runs[:, 1]), pa.array(runs[:, 2])]
