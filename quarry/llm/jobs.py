@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,10 +70,11 @@ def near_duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 def texts_with_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's text with surrogates in place of personal data and secrets.
 
-    The key comes from the setting ``quarry.surrogateKey``; set it to a secret of your own.
+    The key comes from the setting ``quarry.surrogateKey``.  Set it to a secret of your own to get the same
+    surrogates in every run; without it, each run draws a new key, which nobody can find out.
     """
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    return replace_personal_data(documents, spark.conf.get("quarry.surrogateKey", "quarry"))
+    return replace_personal_data(documents, spark.conf.get("quarry.surrogateKey", None) or secrets.token_hex(32))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

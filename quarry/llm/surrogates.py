@@ -1,7 +1,7 @@
 """Replace personal data in texts by surrogates of the same kind and format.
 
-Email addresses, phone and card numbers, IPv4 addresses, secret keys and names after a title are
-found by pattern; a name found so is also replaced where the same text repeats it without title.  A surrogate is derived from a secret key and the entity, so the same entity gets
+Email addresses, phone, card, bank account and social security numbers, IP addresses, secret keys and
+names after a title are found by pattern; a name found so is also replaced where the same text repeats it without title.  A surrogate is derived from a secret key and the entity, so the same entity gets
 the same surrogate in every document.  All entities of the corpus are checked for surrogates that
 coincide with each other or with a real entity; those are drawn again.  Everything is built from SQL
 functions.
@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import stored
 
-_WORD = r"\p{Lu}(?:(?!'s(?!\p{L}))[\p{L}'-])+"
-_NAME = rf"{_WORD}(?: {_WORD})?"
+# Repetitions of groups are possessive or bounded: others recurse, and a long text would exhaust the stack.
+_WORD = r"\p{Lu}(?:(?!'s(?!\p{L}))[\p{L}'-])++"
+_PARTICLE = r"(?:(?:van|von|vom|zu|der|den|de|del|la|las|los|di|da|du|dos|ten|ter|bin|ibn|al|el) |\p{Lu}\. ?){0,4}"
+_NAME = rf"{_PARTICLE}{_WORD}(?: {_PARTICLE}{_WORD}){{0,2}}"
 MALE_TITLES = ["Mr", "Mister", "Sir", "Herr", "Herrn", "Monsieur", r"M(?=\.)", "Señor", "Sr", "Don", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Madam", "Frau", "Fräulein", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Doña", "Госпожа"]
 OTHER_TITLES = ["Mx", "Dr", "Dra", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Profesor", "Profesora", "Доктор", "Профессор"]
 _TITLES = "|".join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)
 # One or more, as in Herr Dr. Braun.
-_TITLED = rf"(?:(?:{_TITLES})\.? )+"
+_TITLED = rf"(?:(?:{_TITLES})\.? ){{1,5}}"
 _GENDERED = rf"(?:^| )(?:{'|'.join(MALE_TITLES + FEMALE_TITLES)})\.? "
 _COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _PHONES = [
@@ -34,9 +36,13 @@ _PHONES = [
     r"(?<!\d[.,:/-])(?:[6-9]\d\d(?:[ .-]\d\d){3}|\(\d{3}\) ?\d{7}|1?[2-9]\d{9}|[6-9]\d{8})(?![.,]\d)",
 ]
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "ip": r"(?<![\p{L}\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?[\p{L}\d])",
     "card": r"(?<![\p{L}\d])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\p{L}\d])",
+    "ssn": r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\p{L}\d-])",
+    "iban": r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\d])",
+    "ipv6": r"(?<![\p{L}\d:])(?=(?:[\dA-Fa-f]{1,4}:){7}|[\dA-Fa-f:]{0,35}::)[\dA-Fa-f]{1,4}(?:::?[\dA-Fa-f]{1,4}){1,7}(?![\p{L}\d:])",
+    "access key": r"(?<![\p{L}\d])(?:AKIA|ASIA|ghp_|gho_|sk_live_)[\p{L}\d]{16,64}(?![\p{L}\d])",
     "phone": rf"(?<![\p{{L}}\d])(?:{'|'.join(_PHONES)})(?![\p{{L}}\d])",
     "secret": r"(?<![\p{L}\d])[0-9A-Fa-f]{32,}(?![\p{L}\d])",
     "name": rf"(?<![\p{{L}}\d]){_TITLED}{_NAME}",
@@ -65,6 +71,10 @@ def _kind(value: Column) -> Column:
         .when(value.rlike(r"^\d+(\.\d+){3}$"), "ip")
         .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), "secret")
         .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card")
+        .when(value.rlike(r"^(AKIA|ASIA|gh[po]_|sk_live_)"), "access key")
+        .when(value.contains(":"), "ipv6")
+        .when(value.rlike(r"^[A-Z]{2}\d\d"), "iban")
+        .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn")
         .when(value.rlike(r"^[+(\d]"), "phone")
         .otherwise("name")
     )
@@ -72,7 +82,7 @@ def _kind(value: Column) -> Column:
 
 def _identity(value: Column) -> Column:
     """What makes two mentions the same entity: case does not in an address, nor the title in a name."""
-    return F.when(value.contains("@"), F.lower(value)).otherwise(F.regexp_replace(value, rf"^{_TITLED}(?=\p{{Lu}})", ""))
+    return F.when(value.contains("@"), F.lower(value)).otherwise(F.regexp_replace(value, rf"^{_TITLED}(?=\p{{L}})", ""))
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
@@ -112,7 +122,10 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     hexadecimal = F.substr(F.concat(digest, digest), F.lit(1), F.length(value))
     secret = F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal)
 
-    title = F.regexp_extract(value, rf"^{_TITLED}(?=\p{{Lu}})", 0)
+    prefix = F.length(F.regexp_extract(value, "^(AKIA|ASIA|gh[po]_|sk_live_|[A-Z]{2})", 0))
+    groups = F.transform(F.split(value, ":"), lambda g, i: F.substr(digest, i * 4 + 1, F.length(g)))
+
+    title = F.regexp_extract(value, rf"^{_TITLED}(?=\p{{L}})", 0)
     gender = F.when(title.rlike(rf"(?:^| )(?:{'|'.join(MALE_TITLES)})\.? "), "male").otherwise("female")
     script = F.when(value.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
     name = F.lit(None).cast("string")
@@ -130,6 +143,9 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         .when(kind == "ip", octets)
         .when(kind == "secret", secret)
         .when(kind == "card", card)
+        .when(kind == "ipv6", F.array_join(groups, ":"))
+        .when(kind.isin("iban", "access key"), same_form(value, prefix))
+        .when(kind == "ssn", digits)
         .when(kind == "phone", same_form(value, code))
         .otherwise(F.concat(title, name))
     )
@@ -212,7 +228,7 @@ def replace_personal_data(documents: DataFrame, key: str, text: str = "text") ->
 
     def new_mention(m: Column) -> Column:
         new = surrogate(m["like"], key, F.coalesce(attempts[_identity(m["like"])], F.lit(0)))
-        return F.concat(F.regexp_extract(m["value"], rf"^{_TITLED}(?=\p{{Lu}})", 0), F.regexp_replace(new, rf"^{_TITLED}(?=\p{{Lu}})", ""))
+        return F.concat(F.regexp_extract(m["value"], rf"^{_TITLED}(?=\p{{L}})", 0), F.regexp_replace(new, rf"^{_TITLED}(?=\p{{L}})", ""))
 
     new = F.transform(_spoken_for(F.col("__found")), new_mention)
     between = F.split(text, F.col("__pattern"))

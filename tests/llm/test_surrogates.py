@@ -95,3 +95,27 @@ def test_stored_documents(spark, sf001, stored_documents):
         for a, b in zip(old, new):
             assert "555-" in a or (a != b and mapping.setdefault(a.lower(), b.lower()) == b.lower())
     assert len(set(mapping.values())) == len(mapping) > 20
+
+
+def test_names_with_initials_particles_and_three_parts(spark, documents):
+    names = ["J. Smith", "van der Berg", "Juan Carlos Lopez", "J. R. R. Tolkien", "Maria de la Cruz"]
+    found = replaced(spark, documents, [(i, f"then Mrs. {name} left; {name} rang") for i, name in enumerate(names)])
+    for (_, text, n), name in zip(found, names):
+        new = re.fullmatch(r"then Mrs\. (.+) left; (.+) rang", text)
+        assert n == 2 and new[1] == new[2] and not set(re.findall(r"\w{2,}", name)) & set(text.split()), text
+
+
+def test_account_numbers_addresses_and_keys(spark, documents):
+    values = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "2001:db8:85a3:0:0:8a2e:370:7334", "2001:db8::8a2e:370", "123-45-6789"]
+    values += ["AKIA" + "Q7ZX" * 4, "ghp_" + "a1B2" * 9]
+    found = replaced(spark, documents, [(i, f"it is {value}, or") for i, value in enumerate(values)])
+    for (_, text, n), old in zip(found, values):
+        assert n == 1 and old not in text and len(text) == len(f"it is {old}, or"), text
+        assert re.sub(r"\w", "x", text) == re.sub(r"\w", "x", f"it is {old}, or")
+    others = ["at 12:30:45, or", "a ratio of 16:9:4", "CODE 1234", "10-12-2024"]
+    assert [(t, n) for _, t, n in replaced(spark, documents, list(enumerate(others)))] == [(o, 0) for o in others]
+
+
+def test_long_repetitions(spark, documents):
+    rows = [(1, "Don " * 100_000), (2, "x@" + "a." * 100_000 + "com"), (3, "Mr. A" + "a" * 100_000), (4, "1." * 100_000), (5, "Mr. " + "J. " * 50_000)]
+    assert len(replaced(spark, documents, rows)) == 5
