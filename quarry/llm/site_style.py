@@ -10,6 +10,7 @@ elements whose tag or class says that they are no part of the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import chain
@@ -25,6 +26,8 @@ from quarry.llm.batches import stored, text_blocks
 LEAST_IMPORTANCE = 0.2
 # On hosts with fewer distinct pages, a branch goes only if it is the same on every one of them.
 MANY_PAGES = 8
+# Elements nested deeper than this belong to the node of the last one that is not.
+MOST_DEPTH = 64
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = set(
@@ -55,7 +58,8 @@ class _Blocks(HTMLParser):
         self.holders = holders  # numbers of elements that are kept whatever their class
         self.main_holders: dict[str, set[int]] = {}  # skipped elements around the first main and the first article
         self.number = 0
-        self.open: list[tuple[str, str, int]] = []  # tag, style path and number
+        self.open: list[tuple[str, str, str, int]] = []  # tag, style path, that of the block around it, and number
+        self.open_tags: Counter[str] = Counter()
         self.skipping = 0  # depth of the outermost skipped element
         self.parts: list[str] = []
         self.blocks: list[tuple[str, str]] = []
@@ -64,14 +68,20 @@ class _Blocks(HTMLParser):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            path = next((p for t, p, _ in reversed(self.open) if t not in _INLINE), "")
-            self.blocks.append((path, text))
+            self.blocks.append((self.open[-1][2] if self.open else "", text))
 
     def close(self) -> None:
         super().close()
         self.end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # malformed, so it is skipped like a comment
+            return self.parse_bogus_comment(i)
+
     def pop_to(self, depth: int) -> None:
+        self.open_tags.subtract(tag for tag, *_ in self.open[depth:])
         del self.open[depth:]
         if self.skipping > depth:
             self.skipping = 0
@@ -81,7 +91,7 @@ class _Blocks(HTMLParser):
             if not self.skipping:
                 self.end_block()
             ends = _ENDS.get(tag, ())
-            for depth in range(len(self.open) - 1, -1, -1):
+            for depth in range(len(self.open) - 1, max(-1, len(self.open) - MOST_DEPTH), -1):
                 # a paragraph ends where the next block begins
                 if self.open[depth][0] in ends or self.open[depth][0] == "p":
                     self.pop_to(depth)
@@ -93,11 +103,15 @@ class _Blocks(HTMLParser):
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         style = f"{tag}.{named['class']}" if named.get("class") else tag
         self.number += 1
-        self.open.append((tag, f"{self.open[-1][1] if self.open else ''}/{style}", self.number))
+        _, path, around_path, _ = self.open[-1] if self.open else ("", "", "", 0)
+        if len(self.open) < MOST_DEPTH:
+            path = f"{path}/{style}"
+        self.open.append((tag, path, around_path if tag in _INLINE else path, self.number))
+        self.open_tags[tag] += 1
         if tag in ("main", "article") and tag not in self.main_holders:
             around = self.open[self.skipping - 1 :] if self.skipping else []
-            if not any(t in _SKIPPED for t, _, _ in around):
-                self.main_holders[tag] = {n for _, _, n in around}
+            if not any(t in _SKIPPED for t, *_ in around):
+                self.main_holders[tag] = {n for *_, n in around}
         if self.skipping or tag in ("html", "body"):
             return
         noise = tag in _SKIPPED or "hidden" in named
@@ -108,6 +122,8 @@ class _Blocks(HTMLParser):
             self.skipping = len(self.open)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
                 if tag not in _INLINE and not self.skipping:
@@ -149,12 +165,17 @@ def _styles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = page_blocks(page.decode())
             whole = xxhash.xxh64_intdigest("\n".join(chain.from_iterable(blocks))) >> 1
             below: dict[str, tuple] = {}
+            branches: dict[str, list] = {}  # for each path, the hashes of the nodes that it leads through
             for path, text in blocks:
-                parts = path.split("/")
-                for i in range(2, len(parts) + 1):
-                    content, layout = below.setdefault("/".join(parts[:i]), (xxhash.xxh64(), xxhash.xxh64()))
+                if path not in branches:
+                    parts = path.split("/")
+                    branches[path] = [
+                        (*below.setdefault("/".join(parts[:i]), (xxhash.xxh64(), xxhash.xxh64())), "/".join(parts[i:]) + "\n")
+                        for i in range(2, len(parts) + 1)
+                    ]
+                for content, layout, rest in branches[path]:
                     content.update(text + "\n")
-                    layout.update("/".join(parts[i:]) + "\n")
+                    layout.update(rest)
             for path, (content, layout) in below.items():
                 for name, value in zip(rows, (host, whole, path, content.intdigest() >> 1, layout.intdigest() >> 1)):
                     rows[name].append(value)

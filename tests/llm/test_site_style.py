@@ -68,3 +68,11 @@ def test_odd_rows(spark):
     found = sorted((str(r.page_id), r.text) for r in extract_main_text(pages, ["page_id", "host"]).collect())
     assert found[:3] == [("1", ""), ("1", ""), ("2", "plain")] and found[3] == ("3", "deep")
     assert extract_main_text(pages.limit(0), ["page_id"]).count() == 0
+
+
+def test_malformed_and_deeply_nested_pages(spark):
+    pages = ["<p>a<![foo[b]]><p>c", "<p>a<![ x", "<p>a<!><![CDATA[x]]><p>c", "<b>" * 100_000 + "a", "<div>x" * 100_000, "<span>" * 100_000 + "<h1>x" * 1000]
+    rows = spark.createDataFrame([(i, "http://odd.example/", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_main_text(rows, ["page_id"]).collect()}
+    assert found[0] == found[2] == "a\nc" and found[1].startswith("a") and found[3] == "a"
+    assert found[4] == "\n".join("x" * 100_000) and found[5] == "\n".join("x" * 1000)
