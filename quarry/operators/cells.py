@@ -3,19 +3,18 @@
 A cell is addressed by ``(row_key, family, qualifier)``; the version with the
 highest ``seq`` wins and only that version is kept.  Values are text.  Gets,
 puts and deletes arrive as DataFrames of requests, so a million point
-operations are one join rather than a million round trips.  A cell table is
-stored as a versioned snapshot (see ``snapshots``): each write is a new
-version, and older versions stay readable.
+operations are one join rather than a million round trips.  A cell table is an
+ordinary catalog table that ``publish_cells`` keeps sorted by row key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators import snapshots
+from quarry.sources.catalog import replace_rows
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL_KEY + ["value", "seq"]
@@ -158,64 +157,21 @@ def cells_delete_columns(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return cells.join(requests.select(*CELL_KEY).distinct(), CELL_KEY, "left_anti")
 
 
-def _versions_since_base(spark: SparkSession, path: str) -> tuple[int, list[int]]:
-    versions = snapshots.snapshot_versions(spark, path)
-    marker = snapshots.read_marker(spark, f"{path.rstrip('/')}/_base")
-    base = int(marker) if marker else (versions[0] if versions else 0)
-    return base, [v for v in versions if v > base]
+def publish_cells(cells: DataFrame, table: str) -> DataFrame:
+    """Make ``cells`` the rows of catalog table ``table``, sorted by row key across its files.
 
-
-def write_cells(cells: DataFrame, path: str) -> int:
-    """Put ``cells`` into the cell table at ``path``; returns the new version.
-
-    The first write is the table's base; later writes add a delta version
-    holding only their own cells, so a small put costs a small write.
-    """
-    delta = cells.select(*CELL_COLUMNS).withColumn("deleted", F.lit(False))
-    return snapshots.snapshot_overwrite(delta, path)
-
-
-def delete_cell_rows(spark: SparkSession, path: str, row_keys: DataFrame) -> int:
-    """Delete every cell of the given rows by writing delete markers as a new version.
-
-    A marker hides the versions of its cell up to its ``seq``; a later put
-    with a higher ``seq`` shows the cell again.
-    """
-    doomed = read_cells(spark, path).join(row_keys.select("row_key").distinct(), "row_key", "left_semi")
-    markers = doomed.select(*CELL_KEY, F.lit(None).cast("string").alias("value"), "seq", F.lit(True).alias("deleted"))
-    return snapshots.snapshot_overwrite(markers, path)
-
-
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The current cells of the table at ``path``.
-
-    Base cells whose key no delta touches are read as they are; for touched
-    keys the entry with the highest ``(seq, version)`` wins, and a delete
-    marker removes the cell.  Only the deltas and the touched base cells
-    are aggregated.
+    Each file then holds a range of row keys, so a range scan skips the files whose statistics lie
+    outside it.  ``cells`` may derive from the table: puts and deletes are joins with what it holds.
     """
-    base, deltas = _versions_since_base(spark, path)
-    root = path.rstrip("/")
-    base_df = spark.read.parquet(f"{root}/v={base}").withColumn("__v", F.lit(base))
-    if not deltas:
-        return base_df.where(~F.col("deleted")).select(*CELL_COLUMNS)
-    delta_df = None
-    for v in deltas:
-        d = spark.read.parquet(f"{root}/v={v}").withColumn("__v", F.lit(v))
-        delta_df = d if delta_df is None else delta_df.unionByName(d)
-    touched = delta_df.select(*CELL_KEY).distinct()
-    untouched = base_df.join(touched, CELL_KEY, "left_anti")
-    contested = base_df.join(touched, CELL_KEY, "left_semi").unionByName(delta_df)
-    resolved = contested.groupBy(*CELL_KEY).agg(
-        F.max_by(F.struct("value", "seq", "deleted"), F.struct("seq", "__v")).alias("__w")
-    ).select(*CELL_KEY, "__w.value", "__w.seq", "__w.deleted")
-    current = untouched.select(*CELL_COLUMNS, "deleted").unionByName(resolved)
-    return current.where(~F.col("deleted")).select(*CELL_COLUMNS)
-
-
-def compact_cells(spark: SparkSession, path: str) -> int:
-    """Fold the base and all deltas into a new base version; older versions stay readable."""
-    current = read_cells(spark, path).withColumn("deleted", F.lit(False))
-    version = snapshots.snapshot_overwrite(current, path)
-    snapshots.write_marker(spark, f"{path.rstrip('/')}/_base", str(version))
-    return version
+    ordered = cells.select(*CELL_COLUMNS).repartitionByRange("row_key").sortWithinPartitions(*CELL_KEY)
+    return replace_rows(ordered, table)
+
+
+def first_rows(cells: DataFrame, rows: int) -> DataFrame:
+    """All cells of the first ``rows`` row keys of a published table, in order, read from its first files."""
+    files, read = sorted(cells.inputFiles()), 1
+    while True:
+        part = cells.sparkSession.read.schema(cells.schema).parquet(*files[:read]) if files else cells
+        if read >= len(files) or part.select("row_key").distinct().limit(rows).count() == rows:
+            return cells_scan(part, rows)
+        read *= 2

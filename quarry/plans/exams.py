@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from quarry.functions.text import composite_key
 from quarry.operators import cells as C
 from quarry.operators.relational import except_distinct, filter_not_null
-from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 CURRENT_SEMESTER = "2024-2025-1"
 PREVIOUS_SEMESTER = "2023-2024-2"
+RATE_TABLE = "rate_cells"
 RATE_KEY = ["school_id", "semester_id", "student_id", "method_id"]
 
 
@@ -204,16 +204,14 @@ def usage_cells(scores: DataFrame) -> DataFrame:
     )
 
 
-def topic_teacher_usage_cells(spark: SparkSession, root: str) -> DataFrame:
+def topic_teacher_usage_cells(spark: SparkSession, root: str, table: str = "usage_cells") -> DataFrame:
     """Publish distinct exam sittings per question, school and teacher as keyed text cells.
 
-    The cells are written to a new cell table and the result is read back
-    from it; the key parts are recovered from the row key (question and
+    The cells replace those of the standing cell table, and the result is read
+    back from it; the key parts are recovered from the row key (question and
     school are digits, so the third part is the teacher id as stored).
     """
-    path = run_dir(spark, "usage-cells")
-    C.write_cells(usage_cells(read_table(spark, root, "topic_scores")), path)
-    cells = C.read_cells(spark, path)
+    cells = C.publish_cells(usage_cells(read_table(spark, root, "topic_scores")), table)
     parts = F.split(F.col("row_key"), "_", 3)
     return cells.select(
         parts.getItem(0).cast("bigint").alias("topic_id"),
@@ -252,16 +250,14 @@ def rate_cells(rates: DataFrame) -> DataFrame:
     )
 
 
-def _published_rate_cells(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
-    path = run_dir(spark, "rate-cells")
-    C.write_cells(rate_cells(read_table(spark, root, "method_rates")), path)
-    return path, C.read_cells(spark, path)
+def publish_rate_cells(spark: SparkSession, root: str, table: str = RATE_TABLE) -> DataFrame:
+    """Replace the cells of the standing rate table by those of the stored rates."""
+    return C.publish_cells(rate_cells(read_table(spark, root, "method_rates")), table)
 
 
 def method_rate_cells(spark: SparkSession, root: str) -> DataFrame:
     """Publish each mastery rate as five text cells under its composite row key."""
-    _, cells = _published_rate_cells(spark, root)
-    return cells.select("row_key", "family", "qualifier", "value")
+    return publish_rate_cells(spark, root).select("row_key", "family", "qualifier", "value")
 
 
 METHOD_RATE_CELLS_SQL = """
@@ -296,8 +292,7 @@ def _rate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_rate_lookup(spark: SparkSession, root: str) -> DataFrame:
     """For each answered (school, student, point), whether its current rate cell exists and its text."""
-    _, cells = _published_rate_cells(spark, root)
-    return C.cells_exist(cells, _rate_requests(spark, root)).select("row_key", "exists", "value")
+    return C.cells_exist(publish_rate_cells(spark, root), _rate_requests(spark, root)).select("row_key", "exists", "value")
 
 
 ANSWER_RATE_LOOKUP_SQL = """
@@ -323,8 +318,7 @@ def rate_cells_scan_range(
     spark: SparkSession, root: str, start: str = "1001_2024-2025-1_", stop: str = "1001_2024-2025-1`"
 ) -> DataFrame:
     """The rate cells of one school and semester: row keys in ``[start, stop)`` as bytes."""
-    _, cells = _published_rate_cells(spark, root)
-    return C.cells_scan_range(cells, start, stop).select("row_key", "family", "qualifier", "value").orderBy(
+    return C.cells_scan_range(publish_rate_cells(spark, root), start, stop).select("row_key", "family", "qualifier", "value").orderBy(
         "row_key", "qualifier"
     )
 
@@ -332,8 +326,7 @@ def rate_cells_scan_range(
 def rate_cells_delete_students(spark: SparkSession, root: str) -> DataFrame:
     """Erase every rate cell row that belongs to a student the change feed deletes.
 
-    The deletion is written to the cell table as delete markers; the
-    remaining cells are read back.
+    The table is written again without them, and the remaining cells are read back.
     """
     rates = filter_not_null(read_table(spark, root, "method_rates"), RATE_KEY)
     owners = rates.select(composite_key(*RATE_KEY).alias("row_key"), "student_id").distinct()
@@ -344,18 +337,16 @@ def rate_cells_delete_students(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     doomed = owners.join(deleted, "student_id", "left_semi").select("row_key")
-    path, _ = _published_rate_cells(spark, root)
-    C.delete_cell_rows(spark, path, doomed)
-    return C.read_cells(spark, path).select("row_key", "family", "qualifier", "value")
+    cells = publish_rate_cells(spark, root)
+    return C.publish_cells(C.cells_delete_rows(cells, doomed), RATE_TABLE).select("row_key", "family", "qualifier", "value")
 
 
 def seed_missing_rate_cells(spark: SparkSession, root: str, default: str = "0.0000") -> DataFrame:
     """Conditionally put a default rate for every answered point whose rate cell is absent.
 
-    All puts are checked against one snapshot of the published cells; the
-    applied puts are written to the cell table as a new version.
+    All puts are checked against the published cells as they were before; the
+    table then holds the applied puts beside its other cells.
     """
-    path, cells = _published_rate_cells(spark, root)
     requests = _rate_requests(spark, root).select(
         "row_key",
         F.lit("info").alias("check_family"),
@@ -366,8 +357,8 @@ def seed_missing_rate_cells(spark: SparkSession, root: str, default: str = "0.00
         F.lit(default).alias("value"),
         F.lit(0).cast("bigint").alias("seq"),
     )
-    _, checked = C.cells_check_and_put(cells, requests)
-    C.write_cells(checked.where("applied").select(*C.CELL_COLUMNS), path)
+    cells, checked = C.cells_check_and_put(publish_rate_cells(spark, root), requests)
+    C.publish_cells(cells, RATE_TABLE)
     return checked.select("row_key", "applied")
 
 

@@ -2,13 +2,12 @@
 
 Each ``question_methods`` row is one basket of knowledge-point ids.  The
 itemsets are mined once per job with support 0.0001 and rules kept at
-confidence 0.7; the report job writes the member, frequency and rule tables
-that serving lookups read.
+confidence 0.7; the report job replaces the rows of the standing member,
+frequency and rule tables that serving lookups read.
 """
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +15,12 @@ from pyspark.sql import functions as F
 
 from quarry.operators import mining as M
 from quarry.session import run_dir
+from quarry.sources.catalog import record_figures, replace_rows
 from quarry.sources.tables import read_table
 
 MIN_SUPPORT = 0.0001
 MIN_CONFIDENCE = 0.7
 
-log = logging.getLogger(__name__)
-
 
 def question_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Usable baskets: one per question row, repeats included, repeated items dropped."""
@@ -57,13 +55,10 @@ def method_rules_report(spark: SparkSession, root: str) -> DataFrame:
     Returns the rule table as written: antecedent (ascending ids joined by
     ','), consequent, confidence and lift rounded half up to three places.
     """
-    out = run_dir(spark, "method-rules")
-    mined = mine_methods(spark, root, out)
-    _members(spark, root, mined).write.mode("overwrite").parquet(os.path.join(out, "itemset_members"))
-    M.item_frequencies(mined, "method_id").write.mode("overwrite").parquet(os.path.join(out, "method_frequencies"))
-    rules_path = os.path.join(out, "rules")
-    M.rules_report(M.association_rules(mined, MIN_CONFIDENCE)).write.mode("overwrite").parquet(rules_path)
-    return spark.read.parquet(rules_path)
+    mined = mine_methods(spark, root)
+    replace_rows(_members(spark, root, mined), "method_itemset_members")
+    replace_rows(M.item_frequencies(mined, "method_id"), "method_frequencies")
+    return replace_rows(M.rules_report(M.association_rules(mined, MIN_CONFIDENCE)), "method_rules")
 
 
 def method_itemset_members(spark: SparkSession, root: str) -> DataFrame:
@@ -79,21 +74,20 @@ def method_frequencies(spark: SparkSession, root: str) -> DataFrame:
 def related_methods_json(spark: SparkSession, root: str) -> DataFrame:
     """Per frequent point, the JSON list of partners it shares frequent itemsets with.
 
-    The lookup table is overwritten in place of its previous contents and read back.
+    They replace the rows of the standing lookup table, which is read back.
     """
-    out = run_dir(spark, "related-methods")
-    mined = mine_methods(spark, root, out)
-    path = os.path.join(out, "related_methods")
-    M.related_items_json(mined, "method_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_rows(M.related_items_json(mine_methods(spark, root), "method_id"), "related_methods")
 
 
 def clean_basket_itemsets(spark: SparkSession, root: str) -> DataFrame:
-    """All frequent itemsets with their size; logs how many hold more than one item."""
+    """All frequent itemsets with their size.
+
+    ``clean_basket_itemsets_figures`` tells how many hold several items, and from how many baskets.
+    """
     mined = mine_methods(spark, root)
     result = mined.itemsets.select("items", "freq", F.size("items").alias("n_items"))
     n_multi = result.where(F.col("n_items") > 1).count()
-    log.info("itemsets with more than one item: %d (baskets mined: %d)", n_multi, mined.n_baskets)
+    record_figures(spark, "clean_basket_itemsets_figures", {"itemsets of several items": n_multi, "baskets": mined.n_baskets})
     return result
 
 

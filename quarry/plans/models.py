@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import learning as L
 from quarry.session import materialize, run_dir
+from quarry.sources.catalog import record_figures, replace_rows
 from quarry.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 DIMS = 64
 SEED = 42
 
@@ -30,12 +29,12 @@ def _vectors(spark: SparkSession, root: str, labelled: bool = False) -> DataFram
 def kmeans_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Two-cluster k-means of the complete embedding vectors, with each vector's cluster centre.
 
-    The silhouette of the clustering is logged.  The two centres are model
+    ``kmeans_embeddings_figures`` has the silhouette of the clustering.  The two centres are model
     parameters and join back as a two-row broadcast table.
     """
     data = _vectors(spark, root).select("vec_id", "features")
     model, assigned = L.kmeans(data, k=2, max_iter=20, seed=SEED)
-    log.info("k-means silhouette: %s", L.silhouette(assigned, "cluster"))
+    record_figures(spark, "kmeans_embeddings_figures", {"silhouette": L.silhouette(assigned, "cluster")})
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
     )
@@ -77,27 +76,29 @@ def logistic_elastic_net(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "class int, feature int, coefficient double")
 
 
-def _tree_job(spark: SparkSession, root: str, fit) -> DataFrame:
+def _tree_job(spark: SparkSession, root: str, fit, name: str) -> tuple[DataFrame, PipelineModel]:
+    """Test predictions and model; ``<name>_figures`` has accuracy and error, ``<name>_splits`` the fitted trees."""
     data = _vectors(spark, root, labelled=True).select("vec_id", F.col("label").cast("int").alias("label"), "features")
     train, test = data.randomSplit([0.7, 0.3], seed=SEED)
     model = fit(train.withColumn("label_text", F.col("label").cast("string")))
     scored = model.transform(test.withColumn("label_text", F.col("label").cast("string")))
     result = scored.select("vec_id", "label", F.col("predicted_text").cast("int").alias("predicted_label"))
     acc = L.accuracy(result, "label", "predicted_label")
-    log.info("accuracy %s, test error %s", acc, 1 - acc)
+    record_figures(spark, f"{name}_figures", {"accuracy": acc, "test error": 1 - acc})
+    trees = spark.createDataFrame([(model.stages[2].toDebugString,)], "description string")
+    replace_rows(trees, f"{name}_splits")
     return result, model
 
 
 def random_forest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Random forest (20 trees, depth 5) of the labels on a seeded 70% split; test predictions."""
-    result, _ = _tree_job(spark, root, lambda t: L.random_forest(t, label="label_text", seed=SEED))
+    result, _ = _tree_job(spark, root, lambda t: L.random_forest(t, label="label_text", seed=SEED), "random_forest_embeddings")
     return result
 
 
 def decision_tree_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    """One decision tree (depth 5) on the same kind of split; test predictions, tree logged."""
-    result, model = _tree_job(spark, root, lambda t: L.decision_tree(t, label="label_text", seed=SEED))
-    log.info("decision tree:\n%s", model.stages[2].toDebugString)
+    """One decision tree (depth 5) on the same kind of split; test predictions."""
+    result, _ = _tree_job(spark, root, lambda t: L.decision_tree(t, label="label_text", seed=SEED), "decision_tree_embeddings")
     return result
 
 

@@ -8,7 +8,6 @@ the recommendation jobs load that model instead of refitting it.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.operators import learning as L
-from quarry.session import materialize, run_dir, stable_dir
-from quarry.sources.tables import read_table, sink_json, table_path
+from quarry.session import materialize, stable_dir
+from quarry.sources.catalog import replace_rows
+from quarry.sources.tables import read_table, table_path
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -80,21 +80,20 @@ _MOVIE_RECS = "movie_id int, recommendations array<struct<user_id:int,rating:flo
 
 
 def _published(spark: SparkSession, df: DataFrame, name: str, schema: str) -> DataFrame:
-    path = os.path.join(run_dir(spark, name), "json")
-    sink_json(df, path)
-    return spark.read.schema(StructType.fromDDL(schema)).json(path)
+    """Replace the rows of a standing table of JSON lines and read it back."""
+    return replace_rows(df.to(StructType.fromDDL(schema)), name, "json")
 
 
 def recommend_movies_for_users(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top ten predicted movies for every training user, written as JSON lines and read back."""
     recs = rating_model(spark, root).recommendForAllUsers(n)
-    return _published(spark, recs, "movie-recs", _USER_RECS)
+    return _published(spark, recs, "movie_recommendations", _USER_RECS)
 
 
 def recommend_users_for_movies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top ten predicted raters for every training movie, written as JSON lines and read back."""
     recs = rating_model(spark, root).recommendForAllItems(n)
-    return _published(spark, recs, "rater-recs", _MOVIE_RECS)
+    return _published(spark, recs, "rater_recommendations", _MOVIE_RECS)
 
 
 def _smallest(spark: SparkSession, root: str, col: str, k: int) -> DataFrame:
@@ -105,10 +104,10 @@ def _smallest(spark: SparkSession, root: str, col: str, k: int) -> DataFrame:
 def recommend_for_user_subset(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top ten movies for the three smallest user ids among the ratings."""
     recs = rating_model(spark, root).recommendForUserSubset(_smallest(spark, root, "user_id", 3), n)
-    return _published(spark, recs, "user-subset-recs", _USER_RECS)
+    return _published(spark, recs, "user_subset_recommendations", _USER_RECS)
 
 
 def recommend_for_movie_subset(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top ten likely raters for the three smallest movie ids among the ratings."""
     recs = rating_model(spark, root).recommendForItemSubset(_smallest(spark, root, "movie_id", 3), n)
-    return _published(spark, recs, "movie-subset-recs", _MOVIE_RECS)
+    return _published(spark, recs, "movie_subset_recommendations", _MOVIE_RECS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_words, utc_yyyymmdd
 from quarry.operators.relational import detect_skewed_keys, top_k_keys
-from quarry.session import run_dir
+from quarry.session import stable_dir
 from quarry.sources.tables import read_table, sink_text_by_key
 
 
@@ -73,7 +73,7 @@ FROM s
 def lines_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Write each line's value into the folder of its UTC arrival day, then read the folders back."""
     lines = read_table(spark, root, "word_lines")
-    out = run_dir(spark, "lines-by-day")
+    out = stable_dir(spark, "lines-by-day")
     sink_text_by_key(lines, utc_yyyymmdd("arrived_at"), "value", out, key_name="day")
     back = spark.read.option("lineSep", "\n").option("wholetext", "false").text(out)
     return back.select(F.col("day").cast("int").alias("day"), "value")

@@ -27,15 +27,27 @@ def load_delimited_into_catalog(
     return spark.table(table)
 
 
-def replace_rows(rows: DataFrame, table: str) -> DataFrame:
+def replace_rows(rows: DataFrame, table: str, kind: str = "parquet") -> DataFrame:
     """Replace the rows of catalog table ``table``, keep its definition, and return the table.
 
-    An absent table is created with the columns of ``rows``.  ``rows`` must not read the table
-    itself; ``materialize`` them first if they derive from it.
+    An absent table is created with the columns of ``rows``, in files of the given ``kind``.  The rows go to a
+    new folder, and the table moves there once all are written: a failed write leaves the old rows in
+    place, whoever reads the table meanwhile sees the old rows, and ``rows`` may derive from the table
+    itself.  The old folder stays until you remove it.
     """
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{run_dir(spark, table)}'")
-    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    spark, folder = rows.sparkSession, run_dir(rows.sparkSession, table)
+    exists = spark.catalog.tableExists(table)
+    fields = spark.table(table).schema if exists else rows.schema
+    rows.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in fields]).write.format(kind).save(folder)
+    if exists:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} LOCATION '{folder}'")
     return spark.table(table)
+
+
+def record_figures(spark: SparkSession, table: str, figures: dict[str, float]) -> DataFrame:
+    """Replace the rows of a small table of figures about a job's last run: ``name`` and ``value``."""
+    rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
+    return replace_rows(spark.createDataFrame(rows, "name string, value double"), table)

@@ -93,20 +93,16 @@ def sink_jdbc_overwrite(df: DataFrame, url: str, table: str, **options) -> None:
     )
 
 
-def sink_json(df: DataFrame, path: str, num_files: int | None = None) -> None:
-    """Overwrite a folder with JSON-lines files of (possibly nested) rows."""
-    if num_files:
-        df = df.coalesce(num_files)
-    df.write.mode("overwrite").json(path)
-
-
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a Parquet dataset."""
     df.write.mode(mode).parquet(path)
 
 
 def sink_text_by_key(df: DataFrame, key: str | Column, value: str, path: str, key_name: str = "key") -> None:
-    """One output folder per key value; the files hold only the value lines."""
+    """Replace a folder by one with a folder for each key value; the files hold only the value lines.
+
+    Spark gathers the lines of a small key in one file and deals those of a large one to several.
+    """
     k = F.col(key) if isinstance(key, str) else key
     name = key if isinstance(key, str) else key_name
-    df.select(k.alias(name), F.col(value).alias("value")).write.mode("overwrite").partitionBy(name).text(path)
+    df.select(k.alias(name), F.col(value).alias("value")).hint("rebalance", name).write.mode("overwrite").partitionBy(name).text(path)

@@ -198,25 +198,6 @@ def test_command_line_runs_a_job(spark, sf0001):
     assert spark.read.parquet(out).count() == 1
 
 
-def test_cell_store_deltas_markers_and_compaction(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="cellstore-"), "cells")
-    schema = "row_key string, family string, qualifier string, value string, seq long"
-    C.write_cells(spark.createDataFrame([("r1", "f", "a", "1", 5), ("r2", "f", "a", "2", 5)], schema), path)
-    C.write_cells(spark.createDataFrame([("r1", "f", "a", "stale", 4), ("r3", "f", "a", "3", 1)], schema), path)
-
-    def state():
-        return sorted((r.row_key, r.value) for r in C.read_cells(spark, path).collect())
-
-    assert state() == [("r1", "1"), ("r2", "2"), ("r3", "3")]
-    C.delete_cell_rows(spark, path, spark.createDataFrame([("r2",)], "row_key string"))
-    assert state() == [("r1", "1"), ("r3", "3")]
-    C.write_cells(spark.createDataFrame([("r2", "f", "a", "back", 9)], schema), path)
-    assert state() == [("r1", "1"), ("r2", "back"), ("r3", "3")]
-    version = C.compact_cells(spark, path)
-    assert state() == [("r1", "1"), ("r2", "back"), ("r3", "3")]
-    assert S.snapshot_as_of(spark, path, version=version).count() == 3
-
-
 def test_few_rows_are_numbered_in_few_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2000")
