@@ -9,6 +9,8 @@ later call resumes from its checkpoint.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,12 +70,33 @@ def payment_parse_quarantine(
 def payment_batch_totals(
     spark: SparkSession, root: str, *, source: DataFrame | None = None, out: str | None = None
 ) -> DataFrame:
-    """Fee total and count of ok payments per five-second arrival batch."""
+    """Fee total and count of ok payments per five-second arrival batch.
+
+    Totals are written with each micro-batch and not kept as state; what several micro-batches wrote for
+    one batch is added when it is read.
+    """
     out = out or run_dir(spark, "payment-batches")
-    io.update_to_batches(P.batch_totals((source if source is not None else _messages(spark, root)), 5), f"{out}/sink", f"{out}/checkpoint")
-    return io.read_latest(
-        spark, f"{out}/sink", StructType.fromDDL("batch_start timestamp, fee_total decimal(38,6), n_payments bigint"),
-        ["batch_start"],
+    ok = P.ok_payments(source if source is not None else _messages(spark, root))
+    io.stream_transform(ok, lambda batch, _: P.batch_totals(batch), f"{out}/sink", f"{out}/checkpoint")
+    parts = io.read_batches(
+        spark, f"{out}/sink", StructType.fromDDL("batch_start timestamp, fee_total decimal(38,6), n_payments bigint")
+    )
+    return parts.groupBy("batch_start").agg(F.sum("fee_total").alias("fee_total"), F.sum("n_payments").alias("n_payments"))
+
+
+def stream_payment_refund_alerts(
+    spark: SparkSession, root: str, threshold: int = 50, *, source: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
+    """Every refund above ``threshold`` with its order code's refund total at the end of its five-second batch.
+
+    Totals are kept as state, so a later call with the same ``out`` goes on from them.
+    """
+    out = out or run_dir(spark, "refund-alerts")
+    alerts = P.refund_alerts(source if source is not None else _messages(spark, root), Decimal(threshold))
+    with io.state_in_rocksdb(spark):
+        io.run_available(alerts.writeStream.foreachBatch(io.batch_writer(f"{out}/alerts")), f"{out}/checkpoint")
+    return io.read_latest(spark, f"{out}/alerts", StructType.fromDDL(P.ALERT_SCHEMA), ["topic_partition", "msg_offset"]).select(
+        *StructType.fromDDL(P.ALERT_SCHEMA).names
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,20 @@ def load_delimited_into_catalog(
     return spark.table(table)
 
 
+def place_table(
+    spark: SparkSession, table: str, columns: str, folder: str, partitions: Sequence[str] = (), kind: str = "parquet"
+) -> DataFrame:
+    """Let catalog table ``table`` show the files of ``folder``, creating it if absent, and return it."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    else:
+        parted = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {parted} LOCATION '{folder}'")
+    if partitions and spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    return spark.table(table)
+
+
 def replace_rows(rows: DataFrame, table: str, kind: str = "parquet") -> DataFrame:
     """Replace the rows of catalog table ``table``, keep its definition, and return the table.
 
@@ -39,12 +55,7 @@ def replace_rows(rows: DataFrame, table: str, kind: str = "parquet") -> DataFram
     exists = spark.catalog.tableExists(table)
     fields = spark.table(table).schema if exists else rows.schema
     rows.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in fields]).write.format(kind).save(folder)
-    if exists:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-    else:
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} LOCATION '{folder}'")
-    return spark.table(table)
+    return place_table(spark, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), folder, kind=kind)
 
 
 def record_figures(spark: SparkSession, table: str, figures: dict[str, float]) -> DataFrame:
