@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import snapshots as S
@@ -126,3 +126,42 @@ GRADE_UPDATE_DELETE_SQL = """
 SELECT student_id, username, full_name, school_id, CASE WHEN grade < 12 THEN grade + 1 ELSE grade END AS grade, updated_at
 FROM students WHERE grade IS NULL OR grade <> 12
 """
+
+
+def student_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Which details of each student held from when to when, from the change feed.
+
+    A change has no effect if a later one of the same student is dated no later.  A deletion ends a version
+    without starting one, and an upsert that repeats the details it would replace continues their version.
+    """
+    details = F.struct("username", "full_name", "school_id")
+    changes = read_table(spark, root, "student_updates").dropDuplicates(["change_seq"])
+    by_number = Window.partitionBy("student_id").orderBy("change_seq")
+    later = F.min("changed_at").over(by_number.rowsBetween(1, Window.unboundedFollowing))
+    effective = changes.withColumn("later", later).where(F.col("later").isNull() | (F.col("changed_at") < F.col("later")))
+    held = F.when(F.col("op") == "upsert", details)
+    ordered = effective.select("student_id", "change_seq", "changed_at", held.alias("held")).withColumns(
+        {"before": F.lag("held").over(by_number), "valid_to": F.lead("changed_at").over(by_number)}
+    )
+    starts = F.col("held").isNotNull() & ~F.coalesce(F.col("held").eqNullSafe(F.col("before")), F.lit(False))
+    numbered = ordered.withColumn("version_no", F.sum(starts.cast("int")).over(by_number).cast("int")).where("held IS NOT NULL")
+    versions = numbered.groupBy("student_id", "version_no").agg(
+        F.min("changed_at").alias("valid_from"), F.max_by("valid_to", "change_seq").alias("valid_to"), F.first("held").alias("held")
+    )
+    return versions.select("student_id", "version_no", "valid_from", "valid_to", "held.*")
+
+
+STUDENT_VERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM student_updates),
+e AS (SELECT * FROM c WHERE NOT EXISTS (SELECT 1 FROM c AS l WHERE l.student_id = c.student_id AND l.change_seq > c.change_seq
+                                        AND l.changed_at <= c.changed_at)),
+w AS (SELECT *, lead(changed_at) OVER s AS next_at, lag(op) OVER s AS last_op, lag(username) OVER s AS last_username,
+             lag(full_name) OVER s AS last_full_name, lag(school_id) OVER s AS last_school
+      FROM e WINDOW s AS (PARTITION BY student_id ORDER BY change_seq)),
+v AS (SELECT *, CAST(sum(CASE WHEN op = 'upsert' AND NOT (last_op IS NOT DISTINCT FROM 'upsert' AND username IS NOT DISTINCT FROM last_username
+                              AND full_name IS NOT DISTINCT FROM last_full_name AND school_id IS NOT DISTINCT FROM last_school) THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY student_id ORDER BY change_seq) AS INTEGER) AS version_no FROM w)
+SELECT student_id, version_no, min(changed_at) AS valid_from, arg_max_null(next_at, change_seq) AS valid_to,
+       any_value(username) AS username, any_value(full_name) AS full_name, any_value(school_id) AS school_id
+FROM v WHERE op = 'upsert' GROUP BY student_id, version_no
+"""

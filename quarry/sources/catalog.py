@@ -32,21 +32,27 @@ def load_delimited_into_catalog(
 def place_table(
     spark: SparkSession, table: str, columns: str, folder: str, partitions: Sequence[str] = (), kind: str = "parquet"
 ) -> DataFrame:
-    """Let catalog table ``table`` show the files of ``folder``, creating it if absent, and return it."""
+    """Let catalog table ``table`` show the files of ``folder``, creating it if absent, and return it.
+
+    The catalog remembers where each partition lies, so a partitioned table is declared anew; its files stay.
+    """
+    if partitions:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     else:
         parted = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         spark.sql(f"CREATE TABLE {table} ({columns}) USING {kind} {parted} LOCATION '{folder}'")
-    if partitions and spark.conf.get("spark.sql.catalogImplementation") == "hive":
-        spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    if partitions:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
     return spark.table(table)
 
 
-def replace_rows(rows: DataFrame, table: str, kind: str = "parquet") -> DataFrame:
+def replace_rows(rows: DataFrame, table: str, kind: str = "parquet", partitions: Sequence[str] = ()) -> DataFrame:
     """Replace the rows of catalog table ``table``, keep its definition, and return the table.
 
-    An absent table is created with the columns of ``rows``, in files of the given ``kind``.  The rows go to a
+    An absent table is created with the columns of ``rows``, in files of the given ``kind``.  Columns named as
+    ``partitions`` come last and have a folder for each value.  The rows go to a
     new folder, and the table moves there once all are written: a failed write leaves the old rows in
     place, whoever reads the table meanwhile sees the old rows, and ``rows`` may derive from the table
     itself.  The old folder stays until you remove it.
@@ -54,8 +60,24 @@ def replace_rows(rows: DataFrame, table: str, kind: str = "parquet") -> DataFram
     spark, folder = rows.sparkSession, run_dir(rows.sparkSession, table)
     exists = spark.catalog.tableExists(table)
     fields = spark.table(table).schema if exists else rows.schema
-    rows.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in fields]).write.format(kind).save(folder)
-    return place_table(spark, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), folder, kind=kind)
+    typed = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in fields])
+    typed.write.format(kind).partitionBy(*partitions).save(folder)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    return place_table(spark, table, columns, folder, partitions, kind)
+
+
+def replace_partitions(rows: DataFrame, table: str, partitions: Sequence[str]) -> DataFrame:
+    """Replace the parts of a partitioned Parquet table that ``rows`` have rows for, and leave all others.
+
+    The rows are written aside and take the place of the old parts at the end, so a failed write changes
+    nothing.  ``rows`` must not read the parts that they replace.
+    """
+    spark = rows.sparkSession
+    folder = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
+    typed = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in spark.table(table).schema])
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(folder)
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
+    return spark.table(table)
 
 
 def record_figures(spark: SparkSession, table: str, figures: dict[str, float]) -> DataFrame:

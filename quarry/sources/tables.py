@@ -26,16 +26,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, root, name))
 
 
-def scan_partition(spark: SparkSession, root: str, **partition) -> DataFrame:
-    """Read the rows of one ``col=value`` partition of a Parquet dataset.
+def scan_partition(table: DataFrame, **partition) -> DataFrame:
+    """The rows of one ``column=value`` part of a partitioned table, without the partition columns.
 
-    The filter on the partition column prunes directories at planning time;
-    the partition columns are dropped from the result.
+    Only the folders of that part are listed and read.
     """
-    df = spark.read.parquet(root)
-    for col, value in partition.items():
-        df = df.where(F.col(col) == F.lit(value))
-    return df.drop(*partition.keys())
+    for column, value in partition.items():
+        table = table.where(F.col(column) == F.lit(value))
+    return table.drop(*partition)
 
 
 def scan_delimited(
