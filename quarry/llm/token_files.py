@@ -16,10 +16,12 @@ import os
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ BLOCK_BITS = 512
 PART_BYTES, LEAST_BYTES = 256 << 20, 4 << 20
 # Ids that are read at a time, unless a single document has more.
 READ_IDS = 1 << 20
+# Distinct words whose ids a task remembers.
+KNOWN_WORDS = 1_000_000
 
 
 def pack_ascending(values: np.ndarray) -> bytes:
@@ -79,23 +83,42 @@ def _load_tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def _encode(tokenizer, texts: list[bytes], words_apart: bool) -> tuple[np.ndarray, np.ndarray]:
+def _encode(tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Number of ids of each text, and the ids of all texts."""
-    counts, pieces = np.ones(len(texts), np.int64), texts
-    if words_apart:
-        counts, words = split_words(texts)
-        distinct = words.dictionary_encode()
-        numbers, pieces = distinct.indices.to_numpy(), distinct.dictionary.view(pa.binary()).to_pylist()
-    found = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
+    found = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
     ids = [e.ids for e in found]
     sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum()))
-    if not words_apart:
-        return sizes, flat
-    starts, lengths = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    places = np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])
-    return np.diff(ends[np.concatenate([[0], np.cumsum(counts)])]), flat[places]
+    return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+
+
+class WordEncoder:
+    """Encodes texts by their distinct words, and remembers the ids of up to ``KNOWN_WORDS`` of them."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ends, self.ids = pa.array([], pa.string()), np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each text, and the ids of all texts."""
+        counts, words = split_words(texts)
+        words = words.dictionary_encode()
+        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.words)))
+        if len(self.words) + len(new) > KNOWN_WORDS:
+            self.forget()
+            new = words.dictionary
+        sizes, ids = _encode(self.tokenizer, new.view(pa.binary()).to_pylist())
+        self.words = pa.concat_arrays([self.words, new])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
+
+        at = pc.index_in(words.dictionary, self.words).to_numpy()[words.indices.to_numpy()]
+        lengths = self.ends[at + 1] - self.ends[at]
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(self.ends[at] - before[:-1], lengths) + np.arange(before[-1])
+        return np.diff(before[np.concatenate([[0], np.cumsum(counts)])]), self.ids[places]
 
 
 def _writer(folder: str, definition: str, end_id: int, words_apart: bool) -> Callable:
@@ -103,12 +126,13 @@ def _writer(folder: str, definition: str, end_id: int, words_apart: bool) -> Cal
         tokenizer, out, lengths, keys, first = _load_tokenizer(definition), None, [], [], None
         kind = np.dtype("<u2" if max(tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
         name = f"part-{uuid.uuid4().hex}"
+        encode = WordEncoder(tokenizer).encode if words_apart else partial(_encode, tokenizer)
         for block, texts in text_blocks(batches):
             if out is None:
                 store, path = open_folder(folder)
                 store.create_dir(path, recursive=True)
                 out, first = store.open_output_stream(f"{path}/{name}.ids"), block.slice(0, 1)
-            sizes, ids = _encode(tokenizer, texts, words_apart)
+            sizes, ids = encode(texts)
             out.write(np.insert(ids, np.cumsum(sizes), end_id).astype(kind).tobytes())
             lengths.append(sizes + 1)
             keys.append(block.column(0))
@@ -134,7 +158,7 @@ def write_token_files(
 
     ``tokenizer`` is the path of a definition for the tokenizers library, read once.  ``end_id`` follows
     every document.  Set ``words_apart`` for tokenizers that drop white space and so encode each word by
-    itself: every distinct word is then encoded once for a block of texts, with the same result.
+    itself: a task then encodes every distinct word once, with the same result.
 
     A null text is empty and has the end id alone.  Rows without a key come first.  Rows that repeat a key
     are ordered by a hash of their text.  An empty table gives no files.  The list has one row for each
