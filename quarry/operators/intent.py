@@ -2,9 +2,9 @@
 
 1. ``tag_terms``: split each question into terms, greedily taking at each
    position the longest lexicon term, else a number, else one character.
-   Candidate terms come from an equi-join of character positions with the
-   lexicon on the first character; the left-to-right walk is one
-   ``aggregate`` over the positions of each question.
+   At each position, the spans as long as the terms that begin with its
+   character are looked up whole, so a join finds nothing but matches; the
+   left-to-right walk is one ``aggregate`` over the positions of each question.
 2. ``abstract_terms``: replace entities by slot names and keep slot values.
 3. ``vocabulary`` / ``vocabulary_indices``: binary bag of words over the
    tokens of the labelled questions.
@@ -64,7 +64,10 @@ def tag_terms(questions: DataFrame, lexicon: DataFrame, id_col: str = "question_
     chars = questions.select(
         id_col, text, F.posexplode(F.regexp_extract_all(F.col(text), F.lit("(?s)."), 0)).alias("pos", "first")
     )
-    cands = chars.join(terms, "first").where(F.substring(F.col(text), F.col("pos") + 1, F.col("len")) == F.col("term"))
+    lengths = terms.groupBy("first").agg(F.collect_set("len").alias("lengths"))
+    spans = chars.join(lengths, "first").select(id_col, "pos", text, F.explode("lengths").alias("length"))
+    spans = spans.select(id_col, "pos", F.substring(F.col(text), F.col("pos") + 1, F.col("length")).alias("term"))
+    cands = spans.join(terms, "term")
     # longest match per position: length and tag rank packed in one integer, so the
     # reduction is a hash aggregation
     best = cands.groupBy(id_col, "pos").agg(F.max(F.col("len") * 4 + F.col("rank")).alias("__lr"))

@@ -105,14 +105,15 @@ def accuracy(predictions: DataFrame, label: str, prediction: str) -> float:
     return ev.evaluate(data)
 
 
-def text_classifier(df: DataFrame, text: str, label: str, num_features: int = 1000, max_iter: int = 100,
-                    reg: float = 0.001) -> PipelineModel:
-    """Tokenise, hash and fit logistic regression."""
-    return Pipeline(stages=[
-        Tokenizer(inputCol=text, outputCol="__tokens"),
-        HashingTF(inputCol="__tokens", outputCol="__tf", numFeatures=num_features),
-        LogisticRegression(maxIter=max_iter, regParam=reg, featuresCol="__tf", labelCol=label),
-    ]).fit(df)
+def hashed_terms(df: DataFrame, text: str, num_features: int = 1000) -> DataFrame:
+    """Replace the text column by ``features``, the counts of its hashed words, which are all a classifier needs."""
+    tokens = Tokenizer(inputCol=text, outputCol="__tokens").transform(df)
+    return HashingTF(inputCol="__tokens", outputCol="features", numFeatures=num_features).transform(tokens).drop(text, "__tokens")
+
+
+def text_classifier(df: DataFrame, label: str, max_iter: int = 100, reg: float = 0.001) -> PipelineModel:
+    """Logistic regression on hashed terms, as a pipeline that can be saved."""
+    return Pipeline(stages=[LogisticRegression(maxIter=max_iter, regParam=reg, labelCol=label)]).fit(df)
 
 
 def score_saved_model(model: PipelineModel, path: str, df: DataFrame) -> DataFrame:

@@ -163,16 +163,17 @@ def related_items_json(mined: Itemsets, item_name: str = "item") -> DataFrame:
 def predict_basket_items(rules: DataFrame, baskets: DataFrame, items: str = "items") -> DataFrame:
     """Consequents of every rule whose antecedent is within the basket, less the basket's items.
 
-    Rules are keyed by the smallest antecedent item and joined to the
-    basket's items, so each basket meets only rules that could apply; the
+    Rules are keyed by the antecedent item that the fewest baskets hold and
+    joined to the basket's items, so few baskets meet a rule in vain; the
     subset test then runs on the candidates.  Predictions are computed once
     per distinct item list and joined back, so repeated baskets cost nothing.
     """
     distinct = baskets.select(F.col(items).alias("__items")).distinct()
-    keyed_rules = rules.select(
-        F.array_min("antecedent").alias("__first"), "antecedent", "consequent"
-    )
-    candidates = distinct.select("__items", F.explode("__items").alias("__first")).join(keyed_rules, "__first")
+    held = distinct.select("__items", F.explode("__items").alias("__rarest"))
+    counts = held.groupBy("__rarest").agg(F.count(F.lit(1)).alias("__n"))
+    members = rules.select("antecedent", "consequent", F.explode("antecedent").alias("__rarest")).join(counts, "__rarest")
+    keyed_rules = members.groupBy("antecedent", "consequent").agg(F.min(F.struct("__n", "__rarest"))["__rarest"].alias("__rarest"))
+    candidates = held.join(keyed_rules, "__rarest")
     applied = candidates.where(F.size(F.array_except("antecedent", "__items")) == 0)
     predicted = applied.groupBy("__items").agg(F.collect_set("consequent").alias("__c"))
     with_pred = distinct.join(predicted, "__items", "left").select(

@@ -103,13 +103,17 @@ def decision_tree_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Quality classifier trained on labelled documents, saved, reloaded and applied to the rest."""
+    """Quality classifier trained on labelled documents, saved, reloaded and applied to the rest.
+
+    Words are hashed first, so the joins with the labels move short vectors and no texts.
+    """
     docs = read_table(spark, root, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
+    docs = L.hashed_terms(docs, "text", num_features=1000)
     labels = read_table(spark, root, "labels").where(F.col("quality").isNotNull()).select(
         "doc_id", F.col("quality").cast("double").alias("label")
     )
     train = docs.join(labels, "doc_id")
-    model = L.text_classifier(train, "text", "label", num_features=1000, max_iter=100, reg=0.001)
+    model = L.text_classifier(materialize(train), "label", max_iter=100, reg=0.001)
     unlabelled = docs.join(read_table(spark, root, "labels").select("doc_id"), "doc_id", "left_anti")
     scored = L.score_saved_model(model, os.path.join(run_dir(spark, "quality-model"), "model"), unlabelled)
     p = vector_to_array("probability")[1]

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.mining import parse_baskets
-from quarry.operators.relational import assign_row_ids, filter_not_null
+from quarry.operators.relational import assign_row_ids, filter_not_null, join_sort_merge
 from quarry.plans.exams import CURRENT_SEMESTER, time_then_rate
 from quarry.session import run_dir
+from quarry.sources.catalog import replace_buckets
 from quarry.sources.tables import read_table, scan_libsvm
 
 WEAK_BELOW = 0.6
@@ -55,6 +56,32 @@ FROM tested ANTI JOIN topic_scores USING (student_id, topic_id) QUALIFY position
 """
 
 
+def question_score_sheet(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Every question with exam answers: its subject, how many points it tests, and what students scored.
+
+    Answers and questions are kept in standing tables dealt by question, which join and add up in place.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    exam = read_table(spark, root, "topic_scores").where(F.col("mode") == 0).select("topic_id", "student_id", "score")
+    subjects = read_table(spark, root, "question_methods").select("topic_id", "subject").dropDuplicates(["topic_id"])
+    questions = question_points(spark, root).select("topic_id", F.size("items").alias("n_points")).join(subjects, "topic_id")
+    answers = replace_buckets(exam, "answers_by_question", ["topic_id"], buckets)
+    questions = replace_buckets(questions, "questions_by_id", ["topic_id"], buckets)
+    return join_sort_merge(answers, questions, "topic_id").groupBy("topic_id", "subject", "n_points").agg(
+        F.count(F.lit(1)).alias("n_answers"), (F.sum("score") / F.count("score")).cast("double").alias("avg_score"), F.max("score").alias("best_score")
+    )
+
+
+QUESTION_SCORE_SHEET_SQL = """
+WITH raw AS (SELECT DISTINCT topic_id, subject, regexp_replace(method_ids, ',+$', '') AS s FROM question_methods WHERE method_ids IS NOT NULL),
+tok AS (SELECT topic_id, subject, trim(t) AS t FROM raw, unnest(string_split(s, ',')) AS u(t) WHERE s <> ''),
+points AS (SELECT topic_id, subject, CAST(count(DISTINCT TRY_CAST(t AS INTEGER)) AS INTEGER) AS n_points FROM tok GROUP BY ALL
+           HAVING bool_and(regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS INTEGER) IS NOT NULL))
+SELECT topic_id, subject, n_points, count(*) AS n_answers, avg(score)::DOUBLE AS avg_score, max(score) AS best_score
+FROM topic_scores JOIN points USING (topic_id) WHERE mode = 0 GROUP BY ALL
+"""
+
+
 def new_question_difficulty(spark: SparkSession, root: str) -> DataFrame:
     """Predicted mean score of questions without exam answers, from the knowledge points they test.
 

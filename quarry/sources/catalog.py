@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,20 @@ def replace_rows(rows: DataFrame, table: str, kind: str = "parquet", partitions:
     return place_table(spark, table, columns, folder, partitions, kind)
 
 
+def replace_buckets(rows: DataFrame, table: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Replace a table whose rows are dealt to files by a hash of ``keys`` and sorted by them.
+
+    Tables with the same keys and number of buckets join, and group by the keys, without a shuffle.  The
+    rows are written under a new name first, so a failed write leaves the old table.
+    """
+    spark, new = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+    dealt = rows.repartition(buckets, *keys)
+    dealt.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", run_dir(spark, table)).saveAsTable(new)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    return spark.table(table)
+
+
 def replace_partitions(rows: DataFrame, table: str, partitions: Sequence[str]) -> DataFrame:
     """Replace the parts of a partitioned Parquet table that ``rows`` have rows for, and leave all others.
 

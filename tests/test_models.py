@@ -137,7 +137,8 @@ def test_reloaded_pipeline_predicts_the_same(spark):
     # made-up short texts with a clear quality signal
     rows = [(i, ("good clear text " * (1 + i % 3)) if i % 2 else ("spam spam buy now " * (1 + i % 3)), float(i % 2)) for i in range(40)]
     df = spark.createDataFrame(rows, "id long, text string, label double")
-    model = L.text_classifier(df, "text", "label", num_features=64, max_iter=20, reg=0.01)
+    df = L.hashed_terms(df, "text", num_features=64)
+    model = L.text_classifier(df, "label", max_iter=20, reg=0.01)
     direct = {r.id: (r.prediction, tuple(r.probability)) for r in model.transform(df).collect()}
     path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
     reloaded = {r.id: (r.prediction, tuple(r.probability)) for r in L.score_saved_model(model, path, df).collect()}

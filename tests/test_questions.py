@@ -54,3 +54,9 @@ def test_one_semester_is_read_and_replaced_alone(spark, sf0001):
         replace_partitions(broken.withColumn("semester_id", F.lit(exams.CURRENT_SEMESTER)), "semester_rates_trial", ["semester_id"])
     left = scan_partition(spark.table("semester_rates_trial"), semester_id=exams.CURRENT_SEMESTER)
     assert left.count() == sum(r[1] == exams.CURRENT_SEMESTER for r in before)
+
+
+def test_tables_dealt_by_question_join_and_add_up_in_place(spark, sf0001):
+    sheet = questions.question_score_sheet(spark, sf0001, buckets=4)
+    sheet.collect()
+    assert "Exchange" not in sheet._jdf.queryExecution().executedPlan().toString()
