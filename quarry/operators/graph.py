@@ -195,7 +195,8 @@ def influence_ranks(
     """PageRank of every vertex ``id``, scaled so that the ranks add up to the number of vertices.
 
     ``edges`` are simple and directed.  Vertices without outgoing edges share their rank among all.
-    Rounds end once no rank moves by more than ``tolerance`` of itself; each round is written to
+    Rounds end once no rank moves by more than ``tolerance`` of itself, and it is an error if that takes
+    more than ``max_rounds``; each round is written to
     the checkpoint folder, so plans stay short and a lost executor costs one round.
     """
     links = materialize(edges.join(edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out")), "src"))
@@ -220,4 +221,7 @@ def influence_ranks(
         ranks = moved.drop("before")
         if change <= tolerance:
             break
+    else:
+        if n:
+            raise RuntimeError(f"ranks still move by {change:.1e} after {max_rounds} rounds")
     return ranks.select("id", "rank")

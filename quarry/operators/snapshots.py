@@ -173,10 +173,12 @@ def merge_upsert(
     update = dict(update or {c: F.col(f"src.{c}") for c in source.columns if c in target.columns})
     insert = dict(insert or {c: F.col(f"src.{c}") for c in source.columns if c in target.columns})
     t = target.withColumn("__in_t", F.lit(True)).alias("tgt")
-    same_key = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
+    # rows without a key match nothing, so they are spread and never gathered in one task
+    spread = F.when(~has_key, F.xxhash64(F.to_json(F.struct(*source.columns))))
+    same_key = F.count(F.lit(1)).over(Window.partitionBy(*keys, spread))
     repeated = F.raise_error(F.lit(f"several source rows for one key ({', '.join(keys)})")).cast("boolean")
     s = source.withColumn("__in_s", F.when(has_key & (same_key > 1), repeated).otherwise(F.lit(True))).alias("src")
     cond = None
