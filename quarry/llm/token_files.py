@@ -36,6 +36,8 @@ PART_BYTES, LEAST_BYTES = 256 << 20, 4 << 20
 READ_IDS = 1 << 20
 # Distinct words whose ids a task remembers.
 KNOWN_WORDS = 1_000_000
+# Texts or words that the library encodes in one call; its results take far more room than the ids.
+ENCODED_AT_ONCE = 4096
 
 
 def pack_ascending(values: np.ndarray) -> bytes:
@@ -85,10 +87,13 @@ def _load_tokenizer(definition: str):
 
 def _encode(tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Number of ids of each text, and the ids of all texts."""
-    found = tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-    ids = [e.ids for e in found]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+    sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for start in range(0, len(texts), ENCODED_AT_ONCE):
+        part = [t.decode("utf-8", "replace") for t in texts[start : start + ENCODED_AT_ONCE]]
+        found = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+    return np.concatenate(sizes), np.concatenate(ids)
 
 
 class WordEncoder:
