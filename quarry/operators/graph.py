@@ -189,6 +189,21 @@ def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Every pair ``(src, dst)`` in which ``dst`` can be reached from ``src`` by one edge or more.
+
+    Each round doubles the length of the paths that are covered, so their number grows with the logarithm
+    of the longest path.  Loops end by themselves; their vertices reach each other and themselves.
+    """
+    pairs = materialize(edges.select(src, dst).distinct())
+    size, before = pairs.count(), 0
+    while size > before:
+        longer = pairs.withColumnRenamed(dst, "__via").join(pairs.withColumnRenamed(src, "__via"), "__via").select(src, dst)
+        pairs = materialize(pairs.unionByName(longer).distinct())
+        size, before = pairs.count(), size
+    return pairs
+
+
 def influence_ranks(
     edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, max_rounds: int = 100
 ) -> DataFrame:
