@@ -1,7 +1,7 @@
 """Find and remove benchmark passages in training documents.
 
-The benchmark's word windows go to every task as a hash set of bounded size; a larger benchmark is
-taken in several parts.  Documents are scanned window by window, and every hit is compared word by
+The benchmark's word windows go to every task as a set of sorted hashes, some 30 bytes a word; a larger
+benchmark is taken in several parts.  Documents are scanned window by window, and every hit is compared word by
 word.  A-Z count as a-z, and ASCII characters other than letters and digits separate words.
 """
 
@@ -31,41 +31,50 @@ def normal_words(text: bytes) -> list[bytes]:
 
 
 class WindowSet:
-    """The distinct windows of some items, found by hash and confirmed by their words."""
+    """The windows of some items as sorted hashes, each with the place in the items' text that confirms it."""
 
     def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
-        self.numbers = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for _, words in items for w in words))}
-        self.hashes = np.r_[np.uint64(0), word_hashes(list(self.numbers))]
-        self.windows: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-        for item, words in items:
-            ids = [self.numbers[w] for w in words]
-            length = min(window, len(ids))
-            for i in range(len(ids) - length + 1 if length else 0):
-                self.windows[length][tuple(ids[i : i + length])].add(item)
-        self.windows = {length: dict(found) for length, found in self.windows.items()}
-        self.filters = {}
-        for length, found in self.windows.items():
-            flat = self.hashes[np.array(list(found)).ravel()]
-            table = np.zeros(1 << _FILTER_BITS, bool)
-            table[self._slots(flat, length)[::length]] = True
-            self.filters[length] = table
+        items = [(name, words) for name, words in items if words]
+        self.names = [name for name, _ in items]
+        words = [w for _, words in items for w in words]
+        self.text = b" ".join(words)
+        self.places = np.cumsum([0, *(len(w) + 1 for w in words)])
+        sizes = np.array([len(words) for _, words in items], np.int64)
+        self.first_words = np.cumsum(sizes) - sizes
+        item = np.repeat(np.arange(len(sizes)), sizes)
+        length = np.minimum(sizes, window)[item]
+        whole = np.arange(len(words)) + length <= (self.first_words + sizes)[item]
+        hashes = word_hashes(words)
+        self.filter = np.zeros(1 << _FILTER_BITS, bool)
+        self.windows = {}
+        for n in np.unique(length).tolist():
+            starts = np.flatnonzero(whole & (length == n))
+            keys = spread(window_hashes(hashes, n)[starts])
+            order = np.argsort(keys)
+            self.windows[n] = keys[order], starts[order].astype(np.uint32)
+            self.filter[self._slots(keys)] = True
 
     @staticmethod
-    def _slots(hashes: np.ndarray, length: int) -> np.ndarray:
-        return (spread(window_hashes(hashes, length)) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
     def find(self, words: list[bytes]) -> tuple[dict[int, list[int]], dict[int, set]]:
         """Start positions of windows by length, and the items of the window at each start."""
-        ids = np.fromiter((self.numbers.get(w, 0) for w in words), np.int64, len(words))
-        hashes, starts, items = self.hashes[ids], defaultdict(list), defaultdict(set)
-        for length, table in self.filters.items():
-            if len(ids) < length:
+        hashes, starts, items = word_hashes(words), defaultdict(list), defaultdict(set)
+        for length, (known, places) in self.windows.items():
+            if len(words) < length:
                 continue
-            for i in np.flatnonzero(table[self._slots(hashes, length)]):
-                found = self.windows[length].get(tuple(ids[i : i + length].tolist()))
-                if found:
-                    starts[length].append(int(i))
-                    items[int(i)] |= found
+            keys = spread(window_hashes(hashes, length))
+            likely = np.flatnonzero(self.filter[self._slots(keys)])
+            first, last = (np.searchsorted(known, keys[likely], side) for side in ("left", "right"))
+            for i, a, b in zip(*(x[first < last].tolist() for x in (likely, first, last))):
+                passage = b" ".join(words[i : i + length])
+                at = places[a:b].astype(np.int64)
+                begins, ends = self.places[at].tolist(), self.places[at + length].tolist()
+                same = [self.text[begin : end - 1] == passage for begin, end in zip(begins, ends)]
+                if any(same):
+                    starts[length].append(i)
+                    items[i].update(self.names[n] for n in np.searchsorted(self.first_words, at[same], "right") - 1)
         return starts, items
 
 

@@ -1,4 +1,5 @@
 import hashlib
+import pickle
 import re
 
 import pytest
@@ -70,3 +71,11 @@ def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert contamination.remove_contaminated(documents(DOCUMENTS), benchmark).count() == len(DOCUMENTS)
     assert contamination.remove_contaminated(documents([]), benchmark).count() == 0
+
+
+def test_a_large_part_stays_small():
+    words = [b"word%d" % (i * 7919 % 1_000_003) for i in range(1_000_000)]
+    windows = contamination.WindowSet([(str(i), words[i : i + 200]) for i in range(0, len(words), 200)], 10)
+    assert len(pickle.dumps(windows)) < 50e6
+    starts, found = windows.find([b"", *words[395:415], b"other"])
+    assert starts == {10: [*range(6, 12)]} and set().union(*found.values()) == {"400"}
