@@ -110,16 +110,19 @@ class WordEncoder:
         """Number of ids of each text, and the ids of all texts."""
         counts, words = split_words(texts)
         words = words.dictionary_encode()
-        new = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.words)))
-        if len(self.words) + len(new) > KNOWN_WORDS:
+        known = pc.index_in(words.dictionary, self.words)
+        if len(self.words) + known.null_count > KNOWN_WORDS:
             self.forget()
-            new = words.dictionary
+            known = pa.nulls(len(words.dictionary), pa.int32())
+        new = words.dictionary.filter(known.is_null())
         sizes, ids = _encode(self.tokenizer, new.view(pa.binary()).to_pylist())
+        place = known.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.words) + np.arange(len(new))
         self.words = pa.concat_arrays([self.words, new])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, ids])
 
-        at = pc.index_in(words.dictionary, self.words).to_numpy()[words.indices.to_numpy()]
+        at = place[words.indices.to_numpy()]
         lengths = self.ends[at + 1] - self.ends[at]
         before = np.concatenate([[0], np.cumsum(lengths)])
         places = np.repeat(self.ends[at] - before[:-1], lengths) + np.arange(before[-1])
