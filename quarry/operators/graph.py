@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.overlap import best_overlaps
 from quarry.operators.relational import pairs_within_groups
 from quarry.session import materialize
 
@@ -169,23 +170,17 @@ def simple_directed(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
 def suggest_follows(edges: DataFrame, k: int = 10) -> DataFrame:
     """Per account ``src`` the ``k`` accounts it doesn't follow that most accounts it follows do.
 
-    ``edges`` are simple and directed.  Paths of two edges are counted before the shuffle to the
-    account, and the followed ones drop out after counting.
+    ``edges`` are simple and directed.  Paths through accounts that many follow and that follow many are
+    never listed: see ``best_overlaps``.
     """
-    via = edges.select(F.col("src").alias("via"), F.col("dst").alias("candidate_id"))
-    counted = (
-        edges.withColumnRenamed("dst", "via")
-        .join(via, "via")
-        .where(F.col("src") != F.col("candidate_id"))
-        .groupBy("src", "candidate_id")
-        .agg(F.count(F.lit(1)).alias("n_via"))
-    )
-    new = counted.join(edges.withColumnRenamed("dst", "candidate_id"), ["src", "candidate_id"], "left_anti")
-    best = Window.partitionBy("src").orderBy(F.desc("n_via"), "candidate_id")
-    ranked = new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    listed = F.array_sort(F.collect_list(F.struct("rank", "candidate_id", "n_via")))
-    return ranked.groupBy("src").agg(listed.alias("listed")).select(
-        "src", F.transform("listed", lambda c: F.struct(c.candidate_id.alias("candidate_id"), c.n_via.alias("n_via"))).alias("suggestions")
+    here = F.lit(0).alias("place")
+    wanted = edges.select(here, F.col("src").alias("seeker"), F.col("dst").alias("term"))
+    listed = edges.select(here, F.col("dst").alias("partner"), F.col("src").alias("term"))
+    itself = edges.select(here, F.col("src").alias("seeker"), F.col("src").alias("partner")).distinct()
+    barred = edges.select(here, F.col("src").alias("seeker"), F.col("dst").alias("partner")).unionByName(itself)
+    return best_overlaps(wanted, listed, k, barred).select(
+        F.col("seeker").alias("src"),
+        F.transform("best", lambda c: F.struct(c.partner.alias("candidate_id"), c.n_common.alias("n_via"))).alias("suggestions"),
     )
 
 
