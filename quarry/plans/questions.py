@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.mining import parse_baskets
+from quarry.operators.overlap import best_overlaps
 from quarry.operators.relational import assign_row_ids, filter_not_null, join_sort_merge
 from quarry.plans.exams import CURRENT_SEMESTER, time_then_rate
 from quarry.session import run_dir
@@ -30,13 +31,15 @@ def practice_question_plan(spark: SparkSession, root: str) -> DataFrame:
     """
     rates = filter_not_null(read_table(spark, root, "method_rates"), ["student_id", "method_id", "rate"])
     last = rates.where(F.col("semester_id") == CURRENT_SEMESTER).groupBy("student_id", "method_id").agg(F.max_by("rate", time_then_rate()).alias("rate"))
-    weak = last.where(F.col("rate") < WEAK_BELOW).select("student_id", "method_id")
-    points = question_points(spark, root).select("topic_id", F.explode("items").alias("method_id"))
-    answered = read_table(spark, root, "topic_scores").select("student_id", "topic_id").distinct()
-    tested = weak.join(points, "method_id").groupBy("student_id", "topic_id").agg(F.count(F.lit(1)).cast("int").alias("n_weak"))
-    best = Window.partitionBy("student_id").orderBy(F.desc("n_weak"), "topic_id")
-    planned = tested.join(answered, ["student_id", "topic_id"], "left_anti").withColumn("position", F.row_number().over(best))
-    return planned.where(F.col("position") <= PLANNED_QUESTIONS).select("student_id", "position", "topic_id", "n_weak")
+    here = F.lit(0).alias("place")
+    weak = last.where(F.col("rate") < WEAK_BELOW).select(here, F.col("student_id").alias("seeker"), F.col("method_id").alias("term"))
+    points = question_points(spark, root).select(here, F.col("topic_id").alias("partner"), F.explode("items").alias("term"))
+    answers = filter_not_null(read_table(spark, root, "topic_scores"), ["student_id", "topic_id"])
+    answered = answers.select(here, F.col("student_id").alias("seeker"), F.col("topic_id").alias("partner")).distinct()
+    planned = best_overlaps(weak, points, PLANNED_QUESTIONS, answered).select(F.col("seeker").alias("student_id"), F.posexplode("best"))
+    return planned.select(
+        "student_id", (F.col("pos") + 1).alias("position"), F.col("col.partner").alias("topic_id"), F.col("col.n_common").cast("int").alias("n_weak")
+    )
 
 
 PRACTICE_QUESTION_PLAN_SQL = """

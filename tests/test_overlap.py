@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import overlap
 from quarry.operators.graph import simple_directed, suggest_follows
+from quarry.plans import questions
 
 
 @pytest.mark.parametrize("one_in", [1, 8, 10_000])
@@ -48,3 +49,18 @@ def test_a_hub_does_not_list_its_followers_times_those_it_follows(spark, monkeyp
     rows = {r.src: [tuple(s) for s in r.suggestions] for r in found.collect()}
     assert _rows_met(found) < 100_000
     assert rows == {a: [(c, 1) for c in range(501, 512) if c != a][:10] for a in range(1, 1001)}
+
+
+def test_common_weak_points_do_not_list_every_question(spark, tmp_path):
+    """Every student is weak on the point that every question tests; one answered the first questions."""
+    rates = spark.range(1000).select(
+        F.lit(1).alias("school_id"), F.lit(questions.CURRENT_SEMESTER).alias("semester_id"), F.col("id").cast("string").alias("student_id"),
+        F.lit(1).alias("method_id"), F.lit(0.1).cast("decimal(6,4)").alias("rate"), F.timestamp_seconds(F.lit(0)).alias("computed_at"),
+    )
+    rates.write.parquet(f"{tmp_path}/method_rates.parquet")
+    spark.range(1000).select(F.col("id").alias("topic_id"), F.when(F.col("id") == 900, "1,2").otherwise("1").alias("method_ids")).write.parquet(f"{tmp_path}/question_methods.parquet")
+    spark.range(3).select(F.col("id").alias("topic_id"), F.lit("7").alias("student_id")).write.parquet(f"{tmp_path}/topic_scores.parquet")
+    plan = questions.practice_question_plan(spark, str(tmp_path))
+    rows = {tuple(r) for r in plan.collect()}
+    assert _rows_met(plan) < 100_000
+    assert rows == {(str(s), i + 1, i + 3 * (s == 7), 1) for s in range(1000) for i in range(5)}
