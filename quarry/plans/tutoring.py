@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.overlap import Partners
 from quarry.operators.relational import filter_not_null
 from quarry.plans.exams import CURRENT_SEMESTER, RATE_KEY, time_then_rate
 from quarry.plans.questions import WEAK_BELOW
@@ -15,21 +16,11 @@ from quarry.sources.tables import read_table
 
 STRONG_FROM = 0.8
 TUTORS = 3
-# Students of a school that are compared with as many others at a time, and points compared at a time.
-STUDENTS_PER_BUCKET = 1000
+# Students of a school that are compared with as many others at a time, and points of a student whose tutors are merged at a time.
+STUDENTS_PER_BUCKET = 50_000
 POINTS_AT_ONCE = 4096
 
 
-def point_table(points: pa.Array, wanted: np.ndarray) -> np.ndarray:
-    """A row for each list of points and a column for each wanted one: 1 if the list has it, else 0."""
-    owner, point = pc.list_parent_indices(points).to_numpy(), points.flatten().to_numpy()
-    at = np.minimum(np.searchsorted(wanted, point), len(wanted) - 1)
-    table = np.zeros((len(points), len(wanted)), np.float32)
-    found = wanted[at] == point
-    table[owner[found], at[found]] = 1
-    return table
-
-
 def best_matches(rows: pa.Table) -> pa.Table:
     """For each weak student of two buckets that meet, the tutors there who are strong on most weak points."""
     students, tutors = (rows.filter(pc.equal(rows["is_tutor"], side)).sort_by("student_id").combine_chunks() for side in (False, True))
@@ -37,18 +28,14 @@ def best_matches(rows: pa.Table) -> pa.Table:
     if not students.num_rows or not tutors.num_rows:
         return pa.table([students["school_id"][:0], students["student_id"][:0], *(pa.array([], t) for t in (pa.int64(), pa.string(), pa.int64()))], columns)
     weak, strong = (pa.concat_arrays(side["points"].chunks) for side in (students, tutors))
-    wanted = np.unique(weak.flatten().to_numpy())
-    shared = np.zeros((len(weak), len(strong)), np.float32)
-    for start in range(0, len(wanted), POINTS_AT_ONCE):
-        some = wanted[start : start + POINTS_AT_ONCE]
-        shared += point_table(weak, some) @ point_table(strong, some).T
-    # tutors are sorted by id, and a stable sort keeps that order among equals
-    best = np.argsort(-shared, axis=1, kind="stable")[:, :TUTORS]
-    n_points = np.take_along_axis(shared, best, axis=1).astype(np.int64)
-    student, place = np.nonzero(n_points)
+    # tutors are numbered in the order of their ids
+    everyone = Partners(strong.flatten().to_numpy(), pc.list_parent_indices(strong).to_numpy(), len(strong), POINTS_AT_ONCE)
+    points, ends, nobody = weak.flatten().to_numpy(), np.cumsum(pc.list_value_length(weak).to_numpy()), np.zeros(0, np.int64)
+    found = [(i, *match) for i, wanted in enumerate(np.split(points, ends[:-1])) for match in everyone.best(wanted, nobody, TUTORS)]
+    student, tutor, n_points = np.array(found, np.int64).reshape(-1, 3).T
     mine = students.select(["school_id", "student_id"]).take(student)
     n_weak = pc.list_value_length(weak).cast(pa.int64()).take(pa.array(student))
-    return pa.table([*mine.columns, n_weak, tutors["student_id"].take(best[student, place]), pa.array(n_points[student, place])], columns)
+    return pa.table([*mine.columns, n_weak, tutors["student_id"].take(pa.array(tutor)), pa.array(n_points)], columns)
 
 
 def match_tutors(rates: DataFrame) -> DataFrame:
@@ -72,7 +59,9 @@ def match_tutors(rates: DataFrame) -> DataFrame:
             "school_id", F.col(row).alias("row"), F.col(column).alias("column"), F.lit(is_tutor).alias("is_tutor"), "student_id", "points"
         )
 
-    met = side(False).unionByName(side(True)).groupBy("school_id", "row", "column").applyInArrow(
+    # the cells are few, small and slow, so their tasks must not be merged
+    tasks = 4 * int(rates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = side(False).unionByName(side(True)).repartition(tasks, "school_id", "row", "column").groupBy("school_id", "row", "column").applyInArrow(
         best_matches, "school_id int, student_id string, n_weak bigint, tutor_id string, n_points bigint"
     )
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("n_points")).alias("order"), "tutor_id", "n_points")))

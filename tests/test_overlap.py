@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import overlap
 from quarry.operators.graph import simple_directed, suggest_follows
-from quarry.plans import questions
+from quarry.plans import questions, tutoring
 
 
 @pytest.mark.parametrize("one_in", [1, 8, 10_000])
@@ -64,3 +64,13 @@ def test_common_weak_points_do_not_list_every_question(spark, tmp_path):
     rows = {tuple(r) for r in plan.collect()}
     assert _rows_met(plan) < 100_000
     assert rows == {(str(s), i + 1, i + 3 * (s == 7), 1) for s in range(1000) for i in range(5)}
+
+
+def test_a_large_school_meets_in_few_tasks(spark):
+    """Half of the students are weak on the point on which the others are strong."""
+    rates = spark.range(20_000).select(
+        F.lit(1).alias("school_id"), F.format_string("%05d", "id").alias("student_id"), F.lit(1).alias("method_id"), F.when(F.col("id") % 2 == 0, 0.1).otherwise(0.9).alias("rate")
+    )
+    found = tutoring.match_tutors(rates)
+    assert found.agg(F.count("*"), F.count_distinct("tutors"), F.min("tutors.tutor_id")).first()[:] == (10_000, 1, ["00001", "00003", "00005"])
+    assert _rows_met(found) < 100_000
