@@ -3,20 +3,25 @@
 Vertices are ``(id, ...)`` and edges ``(src, dst, ...)``.  All algorithms
 are joins and aggregations: triangle counting orients each edge from its
 lower- to its higher-degree endpoint so every vertex's wedge list stays
-below sqrt(2m); pair generation inside large friend lists is salted.
+below sqrt(2m); pairs of people with common friends are made in cells of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.overlap import best_overlaps
-from quarry.operators.relational import pairs_within_groups
 from quarry.session import materialize
 
+# Pairs of people that are made and grouped at once when common friends are listed.
+PAIRS_PER_CELL = 1_000_000
+
 
 def scan_edge_list(spark: SparkSession, path: str, canonical: bool = True) -> DataFrame:
     """Read white-space separated id pairs, skipping ``#`` comment lines.
@@ -107,18 +112,56 @@ def mutual_friends(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
 def common_friends(friends: DataFrame, person: str = "person", friend: str = "friend") -> DataFrame:
     """Shared friends of every pair of people with at least one.
 
-    ``friends`` lists each friendship in both directions.  For every person x,
-    each pair of x's friends gains x as a common friend; pairs are generated
-    inside x's list (salted when the list is long) and then grouped by pair.
-    The friendship table is checkpointed once, since list sizes and both
-    sides of the pair join read it.
+    ``friends`` lists each friendship in both directions.  People are dealt to buckets, and every two
+    buckets meet in a cell of about ``PAIRS_PER_CELL`` pairs, which gets each person's friends in these buckets as two
+    lists.  All that a pair shares meets in one cell, so the pairs are made and grouped there and
+    never shuffled, and a person with very many friends is spread over all cells.
     """
-    lists = materialize(friends.select(F.col(person).alias("x"), F.col(friend).alias("m")))
-    pairs = pairs_within_groups(lists, "x", "m")
-    grouped = pairs.groupBy(F.col("a").alias("person_a"), F.col("b").alias("person_b")).agg(
-        F.sort_array(F.collect_list("x")).alias("common_friends")
+    lists = materialize(friends.select(F.col(person).alias("x"), F.col(friend).alias("m")).dropna())
+    size = F.col("count").cast("double")
+    pairs = lists.groupBy("x").count().agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    buckets = 1 + int((2 * pairs / PAIRS_PER_CELL) ** 0.5)
+    parts = lists.groupBy("x", F.pmod(F.xxhash64("m"), F.lit(buckets)).cast("int").alias("bucket")).agg(F.collect_list("m").alias("ms"))
+    one = parts.select("x", F.col("bucket").alias("row"), F.col("ms").alias("ones"))
+    other = parts.select("x", F.col("bucket").alias("column"), F.col("ms").alias("others"))
+    met = one.join(other, "x").where((F.col("row") < F.col("column")) | ((F.col("row") == F.col("column")) & (F.size("ones") > 1)))
+    x, m = (lists.schema[c].dataType.simpleString() for c in ("x", "m"))
+    return (
+        met.repartition(buckets * (buckets + 1) // 2, "row", "column")
+        .groupBy("row", "column")
+        .applyInArrow(_shared_in_cell, f"person_a {m}, person_b {m}, common_friends array<{x}>, n_common int")
     )
-    return grouped.withColumn("n_common", F.size("common_friends"))
+
+
+def _shared_in_cell(cell: pa.Table) -> pa.Table:
+    """Pairs of ``ones`` and ``others`` of the same ``x``, each pair once with all its ``x`` in ascending order."""
+    cell = cell.sort_by("x").combine_chunks()
+    ones, others = (cell[c].combine_chunks() for c in ("ones", "others"))
+    people = pa.concat_arrays([ones.flatten(), others.flatten()]).dictionary_encode()
+    order = pc.sort_indices(people.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    places = place[people.indices.to_numpy()]
+    n_ones, n_others = (pc.list_value_length(c).to_numpy().astype(np.int64) for c in (ones, others))
+    made = n_ones * n_others
+    row = np.repeat(np.arange(len(made)), made)
+    at = np.arange(len(row)) - (np.cumsum(made) - made)[row]
+    a = places[(np.cumsum(n_ones) - n_ones)[row] + at // n_others[row]]
+    b = places[n_ones.sum() + (np.cumsum(n_others) - n_others)[row] + at % n_others[row]]
+    if cell["row"][0] == cell["column"][0]:  # both lists are the same, so each pair comes in both orders
+        a, b, row = a[a < b], b[a < b], row[a < b]
+    pair = np.minimum(a, b) * len(order) + np.maximum(a, b)
+    by_pair = np.argsort(pair, kind="stable")
+    pair, row = pair[by_pair], row[by_pair]
+    starts = np.flatnonzero(np.diff(pair, prepend=-1))
+    ends = np.append(starts, len(pair)).astype(np.int32)
+    names = people.dictionary.take(pa.array(order))
+    return pa.table({
+        "person_a": names.take(pa.array(pair[starts] // len(order))),
+        "person_b": names.take(pa.array(pair[starts] % len(order))),
+        "common_friends": pa.ListArray.from_arrays(pa.array(ends), cell["x"].combine_chunks().take(pa.array(row))),
+        "n_common": pa.array(np.diff(ends)),
+    })
 
 
 def nodes_by_label(nodes: DataFrame, label: str) -> DataFrame:

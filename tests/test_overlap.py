@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import overlap
+from quarry.operators import graph, overlap
 from quarry.operators.graph import simple_directed, suggest_follows
 from quarry.plans import questions, tutoring
 
@@ -25,7 +25,7 @@ def test_best_partners_equal_counting_all(monkeypatch, one_in, at_once):
         assert everyone.best(np.array(wanted, np.int64), np.array(barred, np.int64), 5) == expected
 
 
-def _rows_met(df):
+def _rows_met(df, metric="numOutputRows"):
     """The most rows that a step of the finished query passed on."""
     seen, todo = [], [df._jdf.queryExecution().executedPlan()]
     while todo:
@@ -34,8 +34,8 @@ def _rows_met(df):
             plan = plan.executedPlan()
         if plan.getClass().getSimpleName().endswith("QueryStageExec"):
             plan = plan.plan()
-        if plan.metrics().contains("numOutputRows"):
-            seen.append(plan.metrics().apply("numOutputRows").value())
+        if plan.metrics().contains(metric):
+            seen.append(plan.metrics().apply(metric).value())
         todo += [plan.children().apply(i) for i in range(plan.children().size())]
     return max(seen)
 
@@ -74,3 +74,16 @@ def test_a_large_school_meets_in_few_tasks(spark):
     found = tutoring.match_tutors(rates)
     assert found.agg(F.count("*"), F.count_distinct("tutors"), F.min("tutors.tutor_id")).first()[:] == (10_000, 1, ["00001", "00003", "00005"])
     assert _rows_met(found) < 100_000
+
+
+def test_pairs_with_common_friends_are_not_shuffled(spark, monkeypatch):
+    """One person with 1,000 friends gives half a million pairs, made in several cells."""
+    monkeypatch.setattr(graph, "PAIRS_PER_CELL", 50_000, raising=False)
+    hub = spark.range(1, 1001).select(F.lit(0).cast("long").alias("person"), F.col("id").alias("friend"))
+    second = spark.range(1, 4).select(F.lit(5000).cast("long").alias("person"), F.col("id").alias("friend"))
+    found = graph.common_friends(hub.union(second))
+    rows = found.collect()
+    assert {(r.person_a, r.person_b) for r in rows} == {(a, b) for a in range(1, 1001) for b in range(a + 1, 1001)}
+    assert len(rows) == 499_500
+    assert {(r.person_a, r.person_b): r.common_friends for r in rows if r.n_common > 1} == {p: [0, 5000] for p in [(1, 2), (1, 3), (2, 3)]}
+    assert _rows_met(found, "shuffleRecordsWritten") < 10_000
