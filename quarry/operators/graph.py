@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.overlap import best_overlaps
-from quarry.session import materialize
+from quarry.session import materialize, partitioning_kept
 
 # Pairs of people that are made and grouped at once when common friends are listed.
 PAIRS_PER_CELL = 1_000_000
@@ -248,33 +248,48 @@ def influence_ranks(
     """PageRank of every vertex ``id``, scaled so that the ranks add up to the number of vertices.
 
     ``edges`` are simple and directed.  Vertices without outgoing edges share their rank among all.
-    Rounds end once no rank moves by more than ``tolerance`` of itself, and it is an error if that takes
-    more than ``max_rounds``; each round is written to
+    A vertex passes on only what its rank gained or lost since it last did, and waits while that is under a
+    quarter of ``tolerance``.  Rounds end once no rank would move by more than ``tolerance`` of itself, and it is
+    an error if that takes more than ``max_rounds``; each round is written to
     the checkpoint folder, so plans stay short and a lost executor costs one round.
     """
-    links = materialize(edges.join(edges.groupBy("src").agg(F.count(F.lit(1)).alias("n_out")), "src"))
-    ends = links.select(F.col("src").alias("id")).distinct().withColumn("follows", F.lit(True))
-    ranks = materialize(
-        vertices.select("id").distinct().join(ends, "id", "left")
-        .select("id", F.coalesce("follows", F.lit(False)).alias("follows"), F.lit(1.0).alias("rank"))
-    )
-    idle_rank = F.coalesce(F.sum(F.when(~F.col("follows"), F.col("rank"))), F.lit(0.0))
-    n, idle = ranks.agg(F.count(F.lit(1)), idle_rank).first()
-    for _ in range(max_rounds if n else 0):
-        received = (
-            links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.col("rank") / F.col("n_out")).alias("received"))
-        )
-        rank = 1 - damping + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
-        moved = materialize(
-            ranks.withColumnRenamed("rank", "before").join(received, "id", "left").select("id", "follows", "before", rank.alias("rank"))
+    waits = tolerance / 4
+    with partitioning_kept(edges.sparkSession):
+        links = materialize(edges.groupBy("src").agg(F.collect_list("dst").alias("follows")))
+        # passed: the rank that the followed accounts have been told of; null if there are none
+        ranks = materialize(
+            vertices.select("id").distinct().join(links.select(F.col("src").alias("id"), F.lit(0.0).alias("passed")), "id", "left")
+            .select("id", F.lit(1.0).alias("rank"), "passed")
         )
-        change, idle = moved.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")), idle_rank).first()
-        ranks = moved.drop("before")
-        if change <= tolerance:
-            break
-    else:
-        if n:
-            raise RuntimeError(f"ranks still move by {change:.1e} after {max_rounds} rounds")
-    return ranks.select("id", "rank")
+        idle_rank = F.coalesce(F.sum(F.when(F.col("passed").isNull(), F.col("rank"))), F.lit(0.0))
+        n, idle = ranks.agg(F.count(F.lit(1)), idle_rank).first()
+        idle_before = n  # ranks of 1 are those of vertices that receive nothing but an equal share of all ranks
+        for _ in range(max_rounds if n else 0):
+            moves = F.abs(F.col("rank") - F.col("passed")) > waits * F.col("rank")
+            gained = F.coalesce("gained", F.lit(0.0)) + (idle - idle_before) / n
+            moved = materialize(
+                ranks.join(gains(links, ranks.where(moves)), "id", "left").select(
+                    "id", F.col("rank").alias("before"), (F.col("rank") + damping * gained).alias("rank"),
+                    F.when(moves, F.col("rank")).otherwise(F.col("passed")).alias("passed"),
+                )
+            )
+            idle_before = idle
+            change, idle = moved.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")), idle_rank).first()
+            ranks = moved.drop("before")
+            if change <= tolerance - waits:
+                break
+        else:
+            if n:
+                raise RuntimeError(f"ranks still move by {change:.1e} after {max_rounds} rounds")
+        return ranks.select("id", "rank")
+
+
+def gains(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """What every ``id`` gains when ``ranks`` pass on what they have not yet ``passed``, in equal parts.
+
+    ``links`` has a row for each ``src`` with all that it ``follows``.  Where both frames are partitioned by
+    account, only the gains are shuffled.
+    """
+    part = ((F.col("rank") - F.col("passed")) / F.size("follows")).alias("part")
+    told = links.join(ranks.withColumnRenamed("id", "src"), "src").select(F.explode("follows").alias("id"), part)
+    return told.groupBy("id").agg(F.sum("part").alias("gained"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph, overlap
 from quarry.operators.graph import simple_directed, suggest_follows
 from quarry.plans import questions, tutoring
+from quarry.session import materialize, partitioning_kept
 
 
 @pytest.mark.parametrize("one_in", [1, 8, 10_000])
@@ -87,3 +88,13 @@ def test_pairs_with_common_friends_are_not_shuffled(spark, monkeypatch):
     assert len(rows) == 499_500
     assert {(r.person_a, r.person_b): r.common_friends for r in rows if r.n_common > 1} == {p: [0, 5000] for p in [(1, 2), (1, 3), (2, 3)]}
     assert _rows_met(found, "shuffleRecordsWritten") < 10_000
+
+
+def test_ranks_shuffle_only_what_accounts_gain(spark):
+    with partitioning_kept(spark):
+        links = materialize(spark.range(1, 200).groupBy(F.col("id").alias("src")).agg(F.collect_list(F.col("id") - 1).alias("follows")))
+        told = F.when(F.col("id") < 100, 0.0).otherwise(1.0).alias("passed")
+        ranks = materialize(spark.range(200).distinct().select("id", F.lit(1.0).alias("rank"), told))
+        found = ranks.join(graph.gains(links, ranks.where("rank > passed")), "id")
+        assert {r.id: r.gained for r in found.collect()} == {a: 1.0 for a in range(99)}
+        assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
