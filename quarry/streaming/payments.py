@@ -35,13 +35,19 @@ def dedupe_messages(messages: DataFrame, watermark: str | None = None) -> DataFr
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def parsed_messages(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """De-duplicated messages with ``order_code``, ``fee``, ``send_time``, ``send_ms`` and ``status``."""
+def parsed_messages(messages: DataFrame, watermark: str | None = None, parse_first: bool = False) -> DataFrame:
+    """De-duplicated messages with ``order_code``, ``fee``, ``send_time``, ``send_ms`` and ``status``.
+
+    With ``parse_first`` the fields are worked out before the de-duplication, for jobs that filter by them.
+    Filters stay above it and read the finished fields; they would otherwise repeat the parsing for every use.
+    """
+    if parse_first:
+        return dedupe_messages(parse_payments(messages), watermark)
     return parse_payments(dedupe_messages(messages, watermark))
 
 
 def ok_payments(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    return parsed_messages(messages, watermark).where(F.col("status") == "ok")
+    return parsed_messages(messages, watermark, parse_first=True).where(F.col("status") == "ok")
 
 
 def batch_totals(ok: DataFrame, seconds: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quarry.plans import payments
+from quarry.streaming.payments import ok_payments, parsed_messages
 
 FEE_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
 INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
@@ -148,3 +149,15 @@ def test_refunds_by_day(spark, odd, messages):
     got = {r.day: [r.n_charges, r.charge_total, r.n_refunds, r.refund_total] for r in payments.payment_refunds_by_day(spark, odd).collect()}
     exp = {k: [v[0], v[1] if v[0] else None, v[2], v[3] if v[2] else None] for k, v in days.items()}
     assert got == exp
+
+
+def test_filters_on_payments_do_not_parse_again(spark):
+    """Messages made up for the test: without a text or an offset, and one sent again with another text."""
+    paid = '{"orderCode": "A", "fee": %s, "sendTime": 1}'
+    rows = [(1, 1, paid % -60), (1, 1, paid % 5), (1, 2, None), (1, 2, paid % -7), (1, None, paid % 8), (1, None, paid % -9), (2, 1, "{"), (2, 2, "")]
+    messages = spark.createDataFrame(rows, "topic_partition int, msg_offset long, value string").coalesce(1)
+    refunds = ok_payments(messages).where("fee < 0")
+    assert [(r.topic_partition, r.msg_offset, r.fee) for r in refunds.collect()] == [(1, 1, -60)]
+    assert sorted(map(str, parsed_messages(messages, parse_first=True).collect())) == sorted(map(str, parsed_messages(messages).collect()))
+    filters = [line for line in refunds._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("parseJson" in line for line in filters)
